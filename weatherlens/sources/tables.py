@@ -124,17 +124,25 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
     Rows land under ``obs_date=<date>/load_id=<load_id>``. The write uses
     dynamic partition overwrite, so a new load only adds folders, a replay
     of the same load replaces exactly its own folders, and rows of other
-    loads are never touched. The data is clustered by ``obs_date`` first so
-    each task writes few partition folders.
+    loads are never touched. ``loaded_at`` comes from the argument, else
+    from a ``loaded_at`` column of the input, else the current time.
+
+    Rows are range-partitioned on ``(obs_date, city_id, time)`` before the
+    write: each task writes few date folders, and a hot date or city is
+    split over several tasks instead of landing in one.
     """
-    when = loaded_at or _dt.datetime.now(_dt.timezone.utc)
+    if loaded_at is not None:
+        stamp = F.lit(loaded_at).cast("timestamp")
+    elif "loaded_at" in readings.columns:
+        stamp = F.col("loaded_at").cast("timestamp")
+    else:
+        stamp = F.current_timestamp()
     out = (readings
-           .select(*READING_COLUMNS)
-           .withColumn("loaded_at", F.lit(when).cast("timestamp"))
+           .select(*READING_COLUMNS, stamp.alias("loaded_at"))
            .withColumn("obs_date", F.col("time").cast("date"))
            .withColumn("load_id", F.lit(load_id)))
     out = conform(out, WEATHER_SCHEMA, keep_extra=tuple(PARTITION_COLUMNS))
-    (out.repartition("obs_date")
+    (out.repartitionByRange("obs_date", "city_id", "time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
