@@ -49,27 +49,49 @@ def temperature_partials(readings: DataFrame, keys: list[str | Column]) -> DataF
     )
 
 
-def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge partial moments per key into max, min and sample stddev."""
+MOMENT_COLUMNS = ["readings", "n", "max_t", "min_t", "mean", "m2"]
+
+
+def combine_moments(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge partial moments per key into one set of partial moments.
+
+    Output columns are the keys plus ``readings, n, max_t, min_t, mean,
+    m2``, so the result can be merged again later (for instance with the
+    next micro-batch of a stream).
+    """
     n = F.col("n")
     mean = F.coalesce(F.col("mean"), F.lit(0.0))
     merged = partials.groupBy(*keys).agg(
         F.sum("readings").alias("readings"),
-        F.sum(n).alias("_n"),
-        F.max("max_t").alias("max_temp"),
-        F.min("min_t").alias("min_temp"),
+        F.sum(n).alias("n"),
+        F.max("max_t").alias("max_t"),
+        F.min("min_t").alias("min_t"),
         F.sum(n * mean).alias("_s1"),
         F.sum(n * mean * mean).alias("_s2"),
         F.sum(F.coalesce(F.col("m2"), F.lit(0.0))).alias("_w"),
         F.count(F.when(n > 0, True)).alias("_parts"),
     )
-    total = F.col("_n")
+    total = F.col("n")
+    group_mean = F.when(total > 0, F.col("_s1") / total)
     between = F.when(F.col("_parts") <= 1, F.lit(0.0)).otherwise(
         F.greatest(F.col("_s2") - F.col("_s1") * F.col("_s1") / total, F.lit(0.0)))
-    variance = (F.col("_w") + between) / (total - 1)
-    stddev = F.when(total >= 2, F.sqrt(F.greatest(variance, F.lit(0.0))))
-    return (merged.withColumn("stddev_temp", stddev)
-            .drop("_n", "_s1", "_s2", "_w", "_parts"))
+    return merged.select(*keys, "readings", "n", "max_t", "min_t",
+                         group_mean.alias("mean"),
+                         F.when(total > 0, F.col("_w") + between).alias("m2"))
+
+
+def finish_moments(moments: DataFrame) -> DataFrame:
+    """Add ``max_temp, min_temp, stddev_temp`` (sample form) to merged moments."""
+    total = F.col("n")
+    stddev = F.when(total >= 2, F.sqrt(F.greatest(F.col("m2") / (total - 1), F.lit(0.0))))
+    return (moments.withColumn("max_temp", F.col("max_t"))
+            .withColumn("min_temp", F.col("min_t"))
+            .withColumn("stddev_temp", stddev))
+
+
+def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge partial moments per key into max, min and sample stddev."""
+    return finish_moments(combine_moments(partials, keys))
 
 
 def _dimension(cities: DataFrame, key: str) -> DataFrame:

@@ -26,6 +26,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from weatherlens.sources.fs import HadoopFs as _Fs
 from weatherlens.sources.tables import PARTITION_COLUMNS
 
 COMPLETE_MARKER = "_SNAPSHOT_COMPLETE"
@@ -45,33 +46,6 @@ def snapshot_stamp(now: _dt.datetime | None = None) -> str:
     return now.strftime("%Y-%m-%d_%H%M")
 
 
-class _Fs:
-    """Minimal file-system access through Hadoop, valid for any Spark storage."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self.root = self._path(root)
-        self.fs = self.root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def child(self, *parts: str):
-        p = self.root
-        for part in parts:
-            p = self._path(p, part)
-        return p
-
-    def exists(self, *parts: str) -> bool:
-        return bool(self.fs.exists(self.child(*parts)))
-
-    def touch(self, *parts: str) -> None:
-        self.fs.create(self.child(*parts), False).close()
-
-    def subfolders(self) -> list[str]:
-        if not self.fs.exists(self.root):
-            return []
-        return [s.getPath().getName() for s in self.fs.listStatus(self.root) if s.isDirectory()]
-
-
 def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
     """Stamps of complete snapshots under ``root``, oldest first."""
     fs = _Fs(spark, root)
