@@ -80,3 +80,34 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_packages(spark: SparkSession, packages: tuple[str, ...] = ("weatherlens",)) -> None:
+    """Make pure-Python packages importable by Python workers.
+
+    Only needed when the package is not installed on the executors (for
+    example when running from a source checkout): each package is zipped
+    once per driver process and added with ``addPyFile``.
+    """
+    import importlib
+    import os
+    import zipfile
+
+    for name in packages:
+        if name in _SHIPPED:
+            continue
+        module = importlib.import_module(name)
+        pkg_dir = os.path.dirname(os.path.abspath(module.__file__))
+        base = os.path.dirname(pkg_dir)
+        out = os.path.join(tempfile.mkdtemp(prefix="weatherlens-ship-"), f"{name}.zip")
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(folder, f)
+                        zf.write(full, os.path.relpath(full, base))
+        spark.sparkContext.addPyFile(out)
+        _SHIPPED.add(name)
