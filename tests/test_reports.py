@@ -22,6 +22,7 @@ REPORTS = [
     "readings_with_cities_left", "readings_with_cities_inner",
     "city_readings_by_name", "country_readings_by_code",
     "distinct_countries", "distinct_descriptions", "first_measurement", "period_row_counts",
+    "country_weekly_stats", "duplicate_readings", "conflicting_readings", "orphan_readings_daily",
 ]
 
 
@@ -47,3 +48,10 @@ def test_ordered_report_keeps_order(spark, sf001):
     assert_same_rows(got, rows_of_sql(sf001, reports.HOTTEST_DAILY_ORDERED_SQL))
     keys = [(r[0], r[2].encode("utf-8"), r[1]) for r in got]
     assert keys == sorted(keys)
+
+
+def test_coldest_ordered_report_keeps_order(spark, odd_dir):
+    got = rows_of_df(reports.coldest_daily_ordered(spark, odd_dir))
+    assert_same_rows(got, rows_of_sql(odd_dir, reports.COLDEST_DAILY_ORDERED_SQL))
+    keys = [(r[0], r[2].encode("utf-8"), r[1]) for r in got]
+    assert keys == sorted(keys)

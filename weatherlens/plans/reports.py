@@ -17,7 +17,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherlens.operators import extremes, rain, readings, stats
+from weatherlens.operators import extremes, quality, rain, readings, stats
 from weatherlens.sources.tables import read_cities, read_weather, table_file
 
 AS_OF = _dt.date(2024, 1, 25)
@@ -114,6 +114,11 @@ def city_weekly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.calendar_stats(*_tables(spark, tables_dir), "name", "week")
 
 
+def country_weekly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics per country and Monday-based week, whole history."""
+    return stats.calendar_stats(*_tables(spark, tables_dir), "country", "week")
+
+
 # ----------------------------------------------------------------- extremes
 
 def bucket_max_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,6 +186,11 @@ def hottest_daily_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extremes.hottest_cities(*_tables(spark, tables_dir), "day", ordered=True)
 
 
+def coldest_daily_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The coldest cities of every day, sorted by day, name and temperature."""
+    return extremes.coldest_cities(*_tables(spark, tables_dir), "day", ordered=True)
+
+
 def extreme_readings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings equal to their day's highest temperature, before any city lookup."""
     return extremes.extreme_readings(_weather(spark, tables_dir), "day", "max")
@@ -255,6 +265,23 @@ def period_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.period_row_counts(_weather(spark, tables_dir), AS_OF)
 
 
+# ------------------------------------------------------------ data quality
+
+def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings stored more than once, with their number of copies."""
+    return quality.duplicate_readings(_weather(spark, tables_dir))
+
+
+def conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City and time pairs stored with more than one temperature."""
+    return quality.conflicting_readings(_weather(spark, tables_dir))
+
+
+def orphan_readings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, readings (and distinct cities) missing from the city dimension."""
+    return quality.orphan_readings_daily(*_tables(spark, tables_dir))
+
+
 # ------------------------------------------------------- SQL of the reports
 
 _DAY = "CAST(w.time AS DATE)"
@@ -337,6 +364,7 @@ COUNTRY_STATS_ALL_PERIODS_SQL = _all_periods_sql("country")
 CITY_DAILY_STATS_SQL = _calendar_sql("name", _DAY, "day")
 COUNTRY_DAILY_STATS_SQL = _calendar_sql("country", _DAY, "day")
 CITY_WEEKLY_STATS_SQL = _calendar_sql("name", "CAST(date_trunc('week', w.time) AS DATE)", "week")
+COUNTRY_WEEKLY_STATS_SQL = _calendar_sql("country", "CAST(date_trunc('week', w.time) AS DATE)", "week")
 
 BUCKET_MAX_HOURLY_SQL = _bucket_sql("hour", "max")
 BUCKET_MAX_DAILY_SQL = _bucket_sql("day", "max")
@@ -351,6 +379,7 @@ COLDEST_HOURLY_SQL = _extreme_sql("hour", "min")
 COLDEST_DAILY_SQL = _extreme_sql("day", "min")
 COLDEST_WEEKLY_SQL = _extreme_sql("week", "min")
 HOTTEST_DAILY_ORDERED_SQL = _extreme_sql("day", "max", order=True)
+COLDEST_DAILY_ORDERED_SQL = _extreme_sql("day", "min", order=True)
 EXTREME_READINGS_DAILY_SQL = (
     f"WITH b AS (SELECT {_TRUNC['day']} AS bucket, city_id, time, temperature FROM weather), "
     "m AS (SELECT bucket, max(temperature) AS t FROM b GROUP BY bucket) "
@@ -379,3 +408,15 @@ FIRST_MEASUREMENT_SQL = "SELECT min(time) AS first_time FROM weather"
 PERIOD_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{p}' AS period, CAST(count(*) AS BIGINT) AS readings FROM weather w WHERE {cond}"
     for p, cond in _PERIOD_SQL.items())
+
+DUPLICATE_READINGS_SQL = (
+    "SELECT city_id, time, temperature, description, count(*) AS copies FROM weather "
+    "GROUP BY city_id, time, temperature, description HAVING count(*) > 1")
+CONFLICTING_READINGS_SQL = (
+    "SELECT city_id, time, count(DISTINCT temperature) AS versions, min(temperature) AS min_temp, "
+    "max(temperature) AS max_temp FROM weather WHERE temperature IS NOT NULL "
+    "GROUP BY city_id, time HAVING count(DISTINCT temperature) > 1")
+ORPHAN_READINGS_DAILY_SQL = (
+    "SELECT CAST(w.time AS DATE) AS day, count(*) AS orphan_readings, "
+    "count(DISTINCT w.city_id) AS orphan_cities FROM weather w "
+    "WHERE NOT EXISTS (SELECT 1 FROM cities c WHERE c.city_id = w.city_id) GROUP BY 1")
