@@ -127,9 +127,10 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
     loads are never touched. ``loaded_at`` comes from the argument, else
     from a ``loaded_at`` column of the input, else the current time.
 
-    Rows are range-partitioned on ``(obs_date, city_id, time)`` before the
-    write: each task writes few date folders, and a hot date or city is
-    split over several tasks instead of landing in one.
+    Rows are rebalanced on ``obs_date`` before the write (the ``REBALANCE``
+    hint): each task writes few date folders, and adaptive execution splits
+    a hot date over several tasks and merges small ones, without the
+    sampling pass a range partitioning would need.
     """
     if loaded_at is not None:
         stamp = F.lit(loaded_at).cast("timestamp")
@@ -142,7 +143,7 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
            .withColumn("obs_date", F.col("time").cast("date"))
            .withColumn("load_id", F.lit(load_id)))
     out = conform(out, WEATHER_SCHEMA, keep_extra=tuple(PARTITION_COLUMNS))
-    (out.repartitionByRange("obs_date", "city_id", "time")
+    (out.hint("rebalance", "obs_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
@@ -151,7 +152,8 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Idempotent partitioned write: replaces only the partitions present in ``df``."""
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_cols)
+       .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))
