@@ -120,3 +120,16 @@ def test_geocode_reasons_and_first_match(spark):
     assert got == {rid: reason for rid, _, _, _, reason in GEO_CASES}
     first = payloads.parse_geocodes(df).collect()
     assert [(r.name, r.latitude, r.longitude, r.country) for r in first] == [("A", 1.0, 2.5, "AA")]
+
+
+def test_coordinate_text_is_shortest_plain_decimal(spark):
+    from weatherlens.functions.urls import coordinate_text
+    vals = [-0.00098, 0.0001234567, 61.4427, -71.2043, 0.001, 179.9999999, -89.5, None]
+    rows = spark.createDataFrame([(v,) for v in vals], "v double").select(
+        "v", coordinate_text("v").alias("s")).collect()
+    for r in rows:
+        if r.v is None:
+            assert r.s is None
+        else:
+            assert float(r.s) == r.v and "E" not in r.s
+            assert r.s == repr(r.v) or abs(r.v) < 1e-3

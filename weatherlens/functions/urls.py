@@ -24,9 +24,16 @@ def form_encode(text: str | Column) -> Column:
 
 
 def coordinate_text(value: str | Column) -> Column:
-    """Shortest decimal text of a double that reads back as the same value."""
-    c = F.col(value) if isinstance(value, str) else value
-    return c.cast("double").cast("string")
+    """Shortest decimal text of a double that reads back as the same value.
+
+    Spark writes doubles with the fewest digits that read back exactly, but
+    switches to exponent form below 0.001 in magnitude; such values go
+    through a decimal cast (exact for those digits) and lose trailing zeros.
+    """
+    c = (F.col(value) if isinstance(value, str) else value).cast("double")
+    plain = F.regexp_replace(c.cast("decimal(38,24)").cast("string"), "0+$", "")
+    small = (F.abs(c) < F.lit(1e-3)) & (c != F.lit(0.0))
+    return F.when(small, plain).otherwise(c.cast("string"))
 
 
 def weather_request_url(base: str, latitude: str | Column = "latitude",
