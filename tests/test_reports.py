@@ -23,6 +23,8 @@ REPORTS = [
     "city_readings_by_name", "country_readings_by_code",
     "distinct_countries", "distinct_descriptions", "first_measurement", "period_row_counts",
     "country_weekly_stats", "duplicate_readings", "conflicting_readings", "orphan_readings_daily",
+    "scan_cities", "scan_observations", "period_today", "period_yesterday", "period_current_week",
+    "period_last_7_days", "period_last_week", "filter_rain", "time_buckets", "city_hour_grid",
 ]
 
 

@@ -17,8 +17,14 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from weatherlens.functions.periods import filter_period
+from weatherlens.functions.text import is_rainy
+from weatherlens.functions.timefns import bucket_start, observation_date
 from weatherlens.operators import extremes, quality, rain, readings, stats
-from weatherlens.sources.tables import read_cities, read_weather, table_file
+from weatherlens.plans.backfill import city_hour_grid as _grid
+from weatherlens.sources.tables import READING_COLUMNS, read_cities, read_weather, table_file
 
 AS_OF = _dt.date(2024, 1, 25)
 NAME = "Norvik"
@@ -282,6 +288,70 @@ def orphan_readings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.orphan_readings_daily(*_tables(spark, tables_dir))
 
 
+# ------------------------------------------------------------ building blocks
+
+def scan_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole city dimension with its declared types."""
+    return read_cities(spark, table_file(tables_dir, "cities"))
+
+
+def scan_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with its declared types."""
+    return _weather(spark, tables_dir).select(*READING_COLUMNS, "loaded_at")
+
+
+def _period_rows(spark: SparkSession, tables_dir: str, period: str) -> DataFrame:
+    return filter_period(_weather(spark, tables_dir), period, AS_OF).select(*READING_COLUMNS)
+
+
+def period_today(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings dated ``AS_OF``."""
+    return _period_rows(spark, tables_dir, "today")
+
+
+def period_yesterday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings dated the day before ``AS_OF``."""
+    return _period_rows(spark, tables_dir, "yesterday")
+
+
+def period_current_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings from Monday of ``AS_OF``'s week onward."""
+    return _period_rows(spark, tables_dir, "current_week")
+
+
+def period_last_7_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings from six days before ``AS_OF`` onward."""
+    return _period_rows(spark, tables_dir, "last_7_days")
+
+
+def period_last_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of the Monday-to-Sunday week before ``AS_OF``'s week."""
+    return _period_rows(spark, tables_dir, "last_week")
+
+
+def filter_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rainy reading (description contains ``rain``, case-sensitive)."""
+    return _weather(spark, tables_dir).where(is_rainy("description")).select(*READING_COLUMNS)
+
+
+def time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with its calendar date and hour, day and week buckets."""
+    return _weather(spark, tables_dir).select(
+        "city_id", "time", observation_date("time").alias("day"),
+        bucket_start("hour").alias("hour_bucket"), bucket_start("day").alias("day_bucket"),
+        bucket_start("week").alias("week_bucket"))
+
+
+def city_hour_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every city with every hourly slot of the six weeks before the first reading."""
+    weather, cities = _tables(spark, tables_dir)
+    first = weather.agg(F.min("time").alias("t")).first()["t"]
+    if first is None:
+        return cities.select("city_id").where(F.lit(False)).withColumn("s", F.lit(0)) \
+            .withColumn("slot_time", F.lit(None).cast("timestamp_ntz"))
+    return _grid(cities.select("city_id"), first - _dt.timedelta(hours=1))
+
+
 # ------------------------------------------------------- SQL of the reports
 
 _DAY = "CAST(w.time AS DATE)"
@@ -420,3 +490,20 @@ ORPHAN_READINGS_DAILY_SQL = (
     "SELECT CAST(w.time AS DATE) AS day, count(*) AS orphan_readings, "
     "count(DISTINCT w.city_id) AS orphan_cities FROM weather w "
     "WHERE NOT EXISTS (SELECT 1 FROM cities c WHERE c.city_id = w.city_id) GROUP BY 1")
+
+_READING_SELECT = "SELECT city_id, time, temperature, description FROM weather w"
+SCAN_CITIES_SQL = "SELECT city_id, name, latitude, longitude, country FROM cities"
+SCAN_OBSERVATIONS_SQL = "SELECT city_id, time, temperature, description, loaded_at FROM weather"
+PERIOD_TODAY_SQL = f"{_READING_SELECT} WHERE {_PERIOD_SQL['today']}"
+PERIOD_YESTERDAY_SQL = f"{_READING_SELECT} WHERE {_PERIOD_SQL['yesterday']}"
+PERIOD_CURRENT_WEEK_SQL = f"{_READING_SELECT} WHERE {_PERIOD_SQL['current_week']}"
+PERIOD_LAST_7_DAYS_SQL = f"{_READING_SELECT} WHERE {_PERIOD_SQL['last_7_days']}"
+PERIOD_LAST_WEEK_SQL = f"{_READING_SELECT} WHERE {_PERIOD_SQL['last_week']}"
+FILTER_RAIN_SQL = f"{_READING_SELECT} WHERE w.description LIKE '%rain%'"
+TIME_BUCKETS_SQL = (
+    "SELECT city_id, time, CAST(time AS DATE) AS day, "
+    f"{_TRUNC['hour']} AS hour_bucket, {_TRUNC['day']} AS day_bucket, "
+    f"{_TRUNC['week']} AS week_bucket FROM weather")
+CITY_HOUR_GRID_SQL = (
+    "SELECT c.city_id, s.s, (SELECT min(time) FROM weather) - INTERVAL 1 HOUR "
+    "- s.s * INTERVAL 1 HOUR AS slot_time FROM cities c, range(0, 1009) s(s)")
