@@ -1,12 +1,12 @@
-"""Named calendar periods relative to a reference date.
+"""Named calendar periods relative to an as-of date.
 
 A period selects readings by the calendar date of their wall time:
 
 =============== ==========================================================
-``today``        the reference date
+``today``        the as-of date
 ``yesterday``    the day before
-``current_week`` Monday of the reference week onward, with no upper bound
-``last_7_days``  six days before the reference date onward, no upper bound
+``current_week`` Monday of the as-of week onward, with no upper bound
+``last_7_days``  six days before the as-of date onward, no upper bound
 ``last_week``    the Monday-to-Sunday week before the current one
 =============== ==========================================================
 
@@ -33,7 +33,7 @@ ALL_PERIODS = ("today", "yesterday", "current_week", "last_7_days", "last_week")
 
 
 def today_in(tz: str = "UTC") -> _dt.date:
-    """The current calendar date in a zone, the default reference date."""
+    """The current calendar date in a zone, the default as-of date."""
     return _dt.datetime.now(ZoneInfo(tz)).date()
 
 

@@ -1,6 +1,6 @@
 """Rainy-reading counts per city name.
 
-The reference counts rows, not hours: every rainy reading counts, including
+Counts are of rows, not hours: every rainy reading counts, including
 duplicates and several readings in one hour. Dry cities are absent. Counts
 are taken per ``city_id`` before the city lookup (map-side partial counts),
 then summed per name, so namesakes merge.

@@ -2,7 +2,7 @@
 
 Each public function takes ``(spark, tables_dir)``, reads ``cities`` and
 ``weather`` from ``<tables_dir>/<name>.parquet`` and returns a lazy
-DataFrame. The reference date for named periods is ``AS_OF``; the single
+DataFrame. The as-of date for named periods is ``AS_OF``; the single
 name and country reports use ``NAME`` and ``COUNTRY``. The library
 functions these call (``weatherlens.operators``) take any DataFrames and
 any parameters.
