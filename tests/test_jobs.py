@@ -160,3 +160,17 @@ def test_snapshot_retention(spark, workdir, sf0001):
     with pytest.raises(Exception):
         snapshot.snapshot_tables(spark, tables, root, stamp="2024-01-25_1003", keep=1)
     assert snapshot.live_snapshots(spark, root) == ["2024-01-25_1002", "2024-01-25_1003"]
+
+
+def test_salted_join_equals_plain_join(spark, sf001):
+    from tests.compare import assert_same_rows, rows_of_df
+    from weatherlens.operators.joins import salted_join, with_cities
+    w = read_weather(spark, table_file(sf001, "weather"))
+    c = read_cities(spark, table_file(sf001, "cities"))
+    dim = c.select("city_id", "name", "latitude", "longitude", "country")
+    for how in ("left", "inner"):
+        plain = w.join(dim, "city_id", how)
+        salted = salted_join(w, dim, "city_id", how, buckets=5, hot_share=0.05, sample_fraction=1.0)
+        assert_same_rows(rows_of_df(salted.select(*plain.columns)), rows_of_df(plain))
+        forced = with_cities(w, c, how, max_broadcast_rows=0)
+        assert_same_rows(rows_of_df(forced.select(*plain.columns)), rows_of_df(plain))

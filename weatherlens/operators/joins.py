@@ -1,10 +1,11 @@
 """City lookups and size-checked broadcasts.
 
-Readings refer to cities by ``city_id``. Spark picks the join strategy from
-the size of the city scan: a small dimension is broadcast and the readings
-never move; a large one falls back to a sort-merge join, where adaptive
-execution splits the partitions of hot cities (one city may hold a large
-share of all readings).
+Readings refer to cities by ``city_id``. Where raw readings meet the
+dimension, a dimension within a counted row limit is broadcast and the
+readings never move; a larger one is joined with a salted shuffle join
+that spreads the few hot cities (one city may hold a large share of all
+readings) over many tasks. Aggregating reports join per-city partials
+instead, which are already collapsed for hot cities.
 
 ``bounded_broadcast`` is used where a side is small only because of the
 data (a filtered dimension, per-bucket extremes): it materialises that side
@@ -26,14 +27,62 @@ CITY_COLUMNS = ["name", "latitude", "longitude", "country"]
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Share of all rows above which one key counts as hot in a salted join.
+HOT_KEY_SHARE = 0.01
+
+
 def with_cities(readings: DataFrame, cities: DataFrame, how: str = "inner",
-                columns: list[str] | None = None) -> DataFrame:
-    """Add city attributes to readings; ``how`` is ``inner`` or ``left``."""
+                columns: list[str] | None = None,
+                max_broadcast_rows: int = BROADCAST_ROW_LIMIT, salt_buckets: int = 32) -> DataFrame:
+    """Add city attributes to every reading; ``how`` is ``inner`` or ``left``.
+
+    A dimension of at most ``max_broadcast_rows`` rows (counted first) is
+    broadcast and the readings never move. A larger one is joined with
+    ``salted_join``, so a city holding a large share of all readings is
+    spread over ``salt_buckets`` tasks instead of one.
+    """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     cols = columns or CITY_COLUMNS
     dim = cities.select("city_id", *cols)
-    return readings.join(dim, "city_id", how)
+    if dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return readings.join(F.broadcast(dim), "city_id", how)
+    return salted_join(readings, dim, "city_id", how, salt_buckets)
+
+
+def hot_keys(facts: DataFrame, key: str, hot_share: float = HOT_KEY_SHARE,
+             sample_fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Keys holding more than ``hot_share`` of the rows, estimated from a sample.
+
+    The sample only chooses which keys to spread; it never removes rows
+    from any result. At most ``1 / hot_share`` keys qualify.
+    """
+    sample = facts.select(key) if sample_fraction >= 1.0 else \
+        facts.select(key).sample(fraction=sample_fraction, seed=seed)
+    total = sample.count()
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > F.lit(hot_share * total)).select(key)
+
+
+def salted_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                buckets: int = 32, hot_share: float = HOT_KEY_SHARE,
+                sample_fraction: float = 0.01) -> DataFrame:
+    """Shuffle join that splits hot keys of ``facts`` over ``buckets`` salts.
+
+    Fact rows of a hot key get a salt from their position in the input
+    (stable under task retries), so even exact copies of one reading spread
+    out; the dimension rows of hot keys are repeated once per salt. Other
+    keys keep salt 0 and move as usual.
+    """
+    hot = hot_keys(facts, key, hot_share, sample_fraction).withColumn("_hot", F.lit(True))
+    hot = bounded_broadcast(hot, max_rows=int(1 / hot_share) + 1)
+    salt = F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(buckets))) \
+            .otherwise(F.lit(0))
+    salted_facts = facts.join(hot, key, "left").withColumn("_salt", salt).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = (dim.join(hot, key, "left")
+                  .withColumn("_salt", F.explode(copies)).drop("_hot"))
+    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
