@@ -95,3 +95,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     stored = df.checkpoint(eager=True)
     rows = stored.limit(max_rows + 1).count()
     return F.broadcast(stored) if rows <= max_rows else stored
+
+
+def lookup_join(facts: DataFrame, side: DataFrame, key: str, how: str = "inner",
+                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``facts`` to a side table that is usually small.
+
+    The side is stored once and counted: within ``max_rows`` it is
+    broadcast; beyond, the join is salted so hot keys still spread out.
+    """
+    checkpoint_root(side.sparkSession)
+    stored = side.checkpoint(eager=True)
+    if stored.limit(max_rows + 1).count() <= max_rows:
+        return facts.join(F.broadcast(stored), key, how)
+    return salted_join(facts, stored, key, how)

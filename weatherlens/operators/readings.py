@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weatherlens.functions.periods import ALL_PERIODS, date_in_period, span_of, time_in_range
 from weatherlens.functions.timefns import observation_date
-from weatherlens.operators.joins import CITY_COLUMNS, bounded_broadcast, with_cities
+from weatherlens.operators.joins import CITY_COLUMNS, lookup_join, with_cities
 
 READING_OUT = ["city_id", "time", "temperature", "description", "loaded_at"]
 
@@ -26,15 +26,16 @@ def readings_for(weather: DataFrame, cities: DataFrame, column: str, value: str)
     """Readings of the cities whose ``column`` (name or country) equals ``value``.
 
     The filter runs on the dimension first; the few matching cities are
-    broadcast after a size check, so the readings scan is never shuffled.
+    broadcast after a size check, so the readings scan is never shuffled
+    (a salted join takes over if the match is unexpectedly large).
     Comparison is exact (case, blanks and Unicode form count); NULL never
     matches.
     """
     if column not in ("name", "country"):
         raise ValueError("column must be 'name' or 'country'")
     other = "country" if column == "name" else "name"
-    chosen = bounded_broadcast(cities.where(F.col(column) == F.lit(value)).select("city_id", other))
-    return weather.join(chosen, "city_id").select(
+    chosen = cities.where(F.col(column) == F.lit(value)).select("city_id", other)
+    return lookup_join(weather, chosen, "city_id").select(
         "city_id", other, "time", "temperature", "description")
 
 
