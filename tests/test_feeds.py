@@ -133,3 +133,14 @@ def test_coordinate_text_is_shortest_plain_decimal(spark):
         else:
             assert float(r.s) == r.v and "E" not in r.s
             assert r.s == repr(r.v) or abs(r.v) < 1e-3
+
+
+@pytest.mark.parametrize("name", ["parse_observations_zoned", "reject_counts_daily"])
+def test_feeds_ignore_the_session_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of_df(getattr(feeds, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(got, rows_of_sql(sf001, getattr(feeds, name.upper() + "_SQL")))

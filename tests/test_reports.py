@@ -57,3 +57,18 @@ def test_coldest_ordered_report_keeps_order(spark, odd_dir):
     assert_same_rows(got, rows_of_sql(odd_dir, reports.COLDEST_DAILY_ORDERED_SQL))
     keys = [(r[0], r[2].encode("utf-8"), r[1]) for r in got]
     assert keys == sorted(keys)
+
+
+ZONE_SENSITIVE = ["hottest_hourly", "coldest_weekly", "bucket_max_hourly", "time_buckets",
+                  "period_row_counts", "city_daily_stats", "rainy_hours_last_week"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_reports_ignore_the_session_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Warsaw")
+    try:
+        got = rows_of_df(getattr(reports, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(got, rows_of_sql(sf001, _sql(name)))
