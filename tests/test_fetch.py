@@ -56,3 +56,13 @@ def test_collect_weather_lands_then_appends(spark, sf001, workdir):
     quarantined = spark.read.parquet(os.path.join(workdir, "q")).count()
     assert out.count() + quarantined == landed.count() == 40
     assert read_weather(spark, os.path.join(workdir, "weather")).count() == out.count()
+
+
+def test_requests_are_paced_per_task(spark):
+    import time as _time
+    cities = spark.range(10).selectExpr("id AS city_id", "1.5 AS latitude", "2.5 AS longitude")
+    start = _time.perf_counter()
+    landed = fetch_observations(cities, lambda url: (200, "{}"), WEATHER_ENDPOINT,
+                                partitions=1, concurrency=3, min_interval=0.05).collect()
+    assert len(landed) == 10
+    assert _time.perf_counter() - start >= 0.45

@@ -174,3 +174,18 @@ def test_salted_join_equals_plain_join(spark, sf001):
         assert_same_rows(rows_of_df(salted.select(*plain.columns)), rows_of_df(plain))
         forced = with_cities(w, c, how, max_broadcast_rows=0)
         assert_same_rows(rows_of_df(forced.select(*plain.columns)), rows_of_df(plain))
+
+
+def test_entry_points_name_their_loads(spark, workdir, sf0001):
+    from weatherlens.plans import backfill as backfill_job
+    from weatherlens.plans import ingest as ingest_job
+    weather_table = os.path.join(workdir, "weather")
+    ingest_job._main(["weather", "--responses", table_file(sf0001, "weather_responses"),
+                      "--weather", weather_table, "--quarantine", os.path.join(workdir, "q"),
+                      "--load-id", "hourly-2024012512"])
+    cities_table = os.path.join(workdir, "cities")
+    read_cities(spark, table_file(sf0001, "cities")).write.parquet(cities_table)
+    backfill_job._main(["--weather", weather_table, "--cities", cities_table,
+                        "--as-of", "2024-01-25", "--seed", "5"])
+    loads = {r.load_id for r in read_weather(spark, weather_table).select("load_id").distinct().collect()}
+    assert loads == {"hourly-2024012512", "backfill-seed5"}
