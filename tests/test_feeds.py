@@ -12,6 +12,7 @@ from weatherlens.operators import payloads
 from weatherlens.plans import feeds
 
 FEEDS = ["parse_observations_zoned", "reject_weather_responses", "reject_counts_daily",
+         "reject_counts_by_city",
          "parse_geocodes", "reject_geocode_responses", "weather_request_urls"]
 
 

@@ -25,6 +25,7 @@ REPORTS = [
     "country_weekly_stats", "duplicate_readings", "conflicting_readings", "orphan_readings_daily",
     "scan_cities", "scan_observations", "period_today", "period_yesterday", "period_current_week",
     "period_last_7_days", "period_last_week", "filter_rain", "time_buckets", "city_hour_grid",
+    "implausible_readings", "cities_reporting_daily",
 ]
 
 

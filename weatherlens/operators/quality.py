@@ -55,3 +55,31 @@ def orphan_readings_daily(weather: DataFrame, cities: DataFrame) -> DataFrame:
     orphans = per_city.join(cities.select("city_id"), "city_id", "left_anti")
     return orphans.groupBy("day").agg(F.sum("c").alias("orphan_readings"),
                                       F.count(F.lit(1)).alias("orphan_cities"))
+
+
+# Lowest and highest air temperatures ever measured on Earth, in degrees
+# Celsius, widened a little: readings outside are not plausible Celsius
+# values (for example Kelvin values appended by mistake).
+PLAUSIBLE_CELSIUS = (-95.0, 60.0)
+
+
+def implausible_readings(weather: DataFrame,
+                         bounds: tuple[float, float] = PLAUSIBLE_CELSIUS) -> DataFrame:
+    """Readings whose temperature lies outside the plausible Celsius range."""
+    lo, hi = bounds
+    t = F.col("temperature")
+    return weather.where((t < F.lit(lo)) | (t > F.lit(hi))).select(
+        "city_id", "time", "temperature", "description")
+
+
+def cities_reporting_daily(weather: DataFrame) -> DataFrame:
+    """Per calendar day: readings and distinct cities that reported.
+
+    Distinct cities are counted from per-(day, city) partial counts, so a
+    city with many readings adds one row per task to the shuffle, not one
+    per reading.
+    """
+    per_city = (weather.select(observation_date("time").alias("day"), "city_id")
+                .groupBy("day", "city_id").agg(F.count(F.lit(1)).alias("c")))
+    return per_city.groupBy("day").agg(F.sum("c").alias("readings"),
+                                       F.count("city_id").alias("cities"))

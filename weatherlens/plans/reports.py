@@ -288,6 +288,16 @@ def orphan_readings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.orphan_readings_daily(*_tables(spark, tables_dir))
 
 
+def implausible_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings outside the plausible Celsius range (for example Kelvin values)."""
+    return quality.implausible_readings(_weather(spark, tables_dir))
+
+
+def cities_reporting_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, readings and the number of distinct cities that reported."""
+    return quality.cities_reporting_daily(_weather(spark, tables_dir))
+
+
 # ------------------------------------------------------------ building blocks
 
 def scan_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -507,3 +517,9 @@ TIME_BUCKETS_SQL = (
 CITY_HOUR_GRID_SQL = (
     "SELECT c.city_id, s.s, (SELECT min(time) FROM weather) - INTERVAL 1 HOUR "
     "- s.s * INTERVAL 1 HOUR AS slot_time FROM cities c, range(0, 1009) s(s)")
+IMPLAUSIBLE_READINGS_SQL = (
+    "SELECT city_id, time, temperature, description FROM weather "
+    "WHERE temperature < -95.0 OR temperature > 60.0")
+CITIES_REPORTING_DAILY_SQL = (
+    "SELECT CAST(time AS DATE) AS day, count(*) AS readings, count(DISTINCT city_id) AS cities "
+    "FROM weather GROUP BY 1")
