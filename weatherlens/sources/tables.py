@@ -12,9 +12,11 @@ Tables
 ``place_queries``     place names asked to geocode.
 ``geocode_responses`` landed raw geocoding responses.
 
-Readers accept a Parquet file or folder, select the declared columns and
-cast them to the declared types, so later stages see one stable schema no
-matter which writer produced the files.
+Readers accept a Parquet file or folder and read it with the declared
+schema (no schema inference from file footers; a column missing from the
+files reads as NULL), so later stages see one stable schema no matter
+which writer produced the files. Partition columns of tables written here
+(``obs_date``, ``load_id``) are discovered from the folder names.
 """
 
 from __future__ import annotations
@@ -89,22 +91,23 @@ def read_cities(spark: SparkSession, path: str) -> DataFrame:
 
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
     """All readings; partition columns are kept when the table has them."""
-    df = spark.read.parquet(path)
-    if "loaded_at" not in df.columns:
-        df = df.withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    df = spark.read.schema(WEATHER_SCHEMA).parquet(path)
     return conform(df, WEATHER_SCHEMA, keep_extra=tuple(PARTITION_COLUMNS))
 
 
 def read_weather_responses(spark: SparkSession, path: str) -> DataFrame:
-    return conform(spark.read.parquet(path), WEATHER_RESPONSES_SCHEMA)
+    """Landed current-weather responses."""
+    return spark.read.schema(WEATHER_RESPONSES_SCHEMA).parquet(path)
 
 
 def read_place_queries(spark: SparkSession, path: str) -> DataFrame:
-    return conform(spark.read.parquet(path), PLACE_QUERIES_SCHEMA)
+    """Place names asked to geocode."""
+    return spark.read.schema(PLACE_QUERIES_SCHEMA).parquet(path)
 
 
 def read_geocode_responses(spark: SparkSession, path: str) -> DataFrame:
-    return conform(spark.read.parquet(path), GEOCODE_RESPONSES_SCHEMA)
+    """Landed geocoding responses."""
+    return spark.read.schema(GEOCODE_RESPONSES_SCHEMA).parquet(path)
 
 
 def table_file(tables_dir: str, name: str) -> str:
