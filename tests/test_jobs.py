@@ -189,3 +189,19 @@ def test_entry_points_name_their_loads(spark, workdir, sf0001):
                         "--as-of", "2024-01-25", "--seed", "5"])
     loads = {r.load_id for r in read_weather(spark, weather_table).select("load_id").distinct().collect()}
     assert loads == {"hourly-2024012512", "backfill-seed5"}
+
+
+def test_quality_checks_without_broadcast_match_sql(spark, odd_dir, monkeypatch):
+    from tests.compare import assert_same_rows, rows_of_df, rows_of_sql
+    from weatherlens.operators import joins, quality
+    from weatherlens.plans import reports
+    # Force the salted path of every lookup join.
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    original = joins.lookup_join
+    monkeypatch.setattr(quality, "lookup_join",
+                        lambda f, s, k, how="inner": original(f, s, k, how, max_rows=0))
+    w = read_weather(spark, table_file(odd_dir, "weather"))
+    assert_same_rows(rows_of_df(quality.duplicate_readings(w)),
+                     rows_of_sql(odd_dir, reports.DUPLICATE_READINGS_SQL))
+    assert_same_rows(rows_of_df(quality.conflicting_readings(w)),
+                     rows_of_sql(odd_dir, reports.CONFLICTING_READINGS_SQL))

@@ -50,21 +50,26 @@ def with_cities(readings: DataFrame, cities: DataFrame, how: str = "inner",
     return salted_join(readings, dim, "city_id", how, salt_buckets)
 
 
-def hot_keys(facts: DataFrame, key: str, hot_share: float = HOT_KEY_SHARE,
+def _key_list(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(facts: DataFrame, key: str | list[str], hot_share: float = HOT_KEY_SHARE,
              sample_fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Keys holding more than ``hot_share`` of the rows, estimated from a sample.
 
     The sample only chooses which keys to spread; it never removes rows
     from any result. At most ``1 / hot_share`` keys qualify.
     """
-    sample = facts.select(key) if sample_fraction >= 1.0 else \
-        facts.select(key).sample(fraction=sample_fraction, seed=seed)
+    keys = _key_list(key)
+    sample = facts.select(*keys) if sample_fraction >= 1.0 else \
+        facts.select(*keys).sample(fraction=sample_fraction, seed=seed)
     total = sample.count()
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > F.lit(hot_share * total)).select(key)
+    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > F.lit(hot_share * total)).select(*keys)
 
 
-def salted_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+def salted_join(facts: DataFrame, dim: DataFrame, key: str | list[str], how: str = "inner",
                 buckets: int = 32, hot_share: float = HOT_KEY_SHARE,
                 sample_fraction: float = 0.01) -> DataFrame:
     """Shuffle join that splits hot keys of ``facts`` over ``buckets`` salts.
@@ -74,15 +79,16 @@ def salted_join(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     out; the dimension rows of hot keys are repeated once per salt. Other
     keys keep salt 0 and move as usual.
     """
-    hot = hot_keys(facts, key, hot_share, sample_fraction).withColumn("_hot", F.lit(True))
+    keys = _key_list(key)
+    hot = hot_keys(facts, keys, hot_share, sample_fraction).withColumn("_hot", F.lit(True))
     hot = bounded_broadcast(hot, max_rows=int(1 / hot_share) + 1)
     salt = F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(buckets))) \
             .otherwise(F.lit(0))
-    salted_facts = facts.join(hot, key, "left").withColumn("_salt", salt).drop("_hot")
+    salted_facts = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_hot")
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = (dim.join(hot, key, "left")
+    salted_dim = (dim.join(hot, keys, "left")
                   .withColumn("_salt", F.explode(copies)).drop("_hot"))
-    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")
+    return salted_facts.join(salted_dim, [*keys, "_salt"], how).drop("_salt")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -97,7 +103,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(stored) if rows <= max_rows else stored
 
 
-def lookup_join(facts: DataFrame, side: DataFrame, key: str, how: str = "inner",
+def lookup_join(facts: DataFrame, side: DataFrame, key: str | list[str], how: str = "inner",
                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``facts`` to a side table that is usually small.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherlens.functions.timefns import observation_date
+from weatherlens.operators.joins import lookup_join
 
 
 def duplicate_readings(weather: DataFrame) -> DataFrame:
@@ -22,9 +23,18 @@ def duplicate_readings(weather: DataFrame) -> DataFrame:
 
     Copies are rows equal in ``city_id, time, temperature, description``;
     NULLs compare equal here, as in grouping.
+
+    Descriptions can be long, so the wide shuffle carries only a 64-bit
+    fingerprint of each row. Fingerprints seen more than once are few; only
+    rows carrying them are grouped exactly, which also separates rows that
+    merely share a fingerprint.
     """
     keys = ["city_id", "time", "temperature", "description"]
-    return (weather.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    fp = F.xxhash64(*[F.col(k) for k in keys]).alias("_fp")
+    repeated = (weather.select(fp).groupBy("_fp").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("_fp"))
+    candidates = lookup_join(weather.select(*keys, fp), repeated, "_fp")
+    return (candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
@@ -32,15 +42,18 @@ def conflicting_readings(weather: DataFrame) -> DataFrame:
     """City and time pairs stored with more than one distinct temperature.
 
     Columns ``city_id, time, versions, min_temp, max_temp``; NULL
-    temperatures are not a version.
+    temperatures are not a version. A first pass keeps only pairs whose
+    lowest and highest temperatures differ; the distinct count runs on
+    those few pairs only.
     """
-    per_value = (weather.where(F.col("temperature").isNotNull())
-                 .groupBy("city_id", "time", "temperature").agg(F.count(F.lit(1)).alias("_c")))
-    return (per_value.groupBy("city_id", "time")
-            .agg(F.count(F.lit(1)).alias("versions"),
-                 F.min("temperature").alias("min_temp"),
-                 F.max("temperature").alias("max_temp"))
-            .where(F.col("versions") > 1))
+    rows = weather.where(F.col("temperature").isNotNull()).select("city_id", "time", "temperature")
+    ranges = (rows.groupBy("city_id", "time")
+              .agg(F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"))
+              .where(F.col("min_temp") < F.col("max_temp")))
+    keys = ["city_id", "time", "min_temp", "max_temp"]
+    return (lookup_join(rows, ranges, ["city_id", "time"])
+            .groupBy(*keys).agg(F.count_distinct("temperature").alias("versions"))
+            .select("city_id", "time", "versions", "min_temp", "max_temp"))
 
 
 def orphan_readings_daily(weather: DataFrame, cities: DataFrame) -> DataFrame:
