@@ -13,7 +13,8 @@ per name or country:
 * the sample variance merges exactly from per-part ``(n, mean, M2)``:
   ``M2 = sum(M2_i) + sum(n_i * mean_i^2) - (sum(n_i * mean_i))^2 / N``.
   Within-part moments come from Spark's numerically stable central-moment
-  aggregate; the between-part term is zero when a group has one part.
+  aggregate; the between-part term is exactly zero when a group has one
+  part or all its parts share one mean.
 
 Semantics: readings whose ``city_id`` has no city row drop out; every row
 counts (duplicates included); namesakes merge because grouping is by the
@@ -70,10 +71,14 @@ def combine_moments(partials: DataFrame, keys: list[str]) -> DataFrame:
         F.sum(n * mean * mean).alias("_s2"),
         F.sum(F.coalesce(F.col("m2"), F.lit(0.0))).alias("_w"),
         F.count(F.when(n > 0, True)).alias("_parts"),
+        F.min(F.when(n > 0, F.col("mean"))).alias("_lo"),
+        F.max(F.when(n > 0, F.col("mean"))).alias("_hi"),
     )
     total = F.col("n")
     group_mean = F.when(total > 0, F.col("_s1") / total)
-    between = F.when(F.col("_parts") <= 1, F.lit(0.0)).otherwise(
+    # One part, or parts that all share one mean: no spread between parts.
+    same = (F.col("_parts") <= 1) | (F.col("_lo") == F.col("_hi"))
+    between = F.when(same, F.lit(0.0)).otherwise(
         F.greatest(F.col("_s2") - F.col("_s1") * F.col("_s1") / total, F.lit(0.0)))
     return merged.select(*keys, "readings", "n", "max_t", "min_t",
                          group_mean.alias("mean"),
