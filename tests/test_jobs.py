@@ -69,9 +69,10 @@ def test_ingest_partitions_by_date_and_load(spark, workdir):
 
 def test_load_cities_numbers_above_existing(spark, workdir):
     cities_path = os.path.join(workdir, "cities")
-    spark.createDataFrame([(5, "Old", 1.0, 2.0, "AA"), (17, "Older", 3.0, 4.0, None)],
-                          "city_id long, name string, latitude double, longitude double, country string"
-                          ).write.parquet(cities_path)
+    spark.createDataFrame([(5, "Old", 1.0, 2.0, "AA", "seed"), (17, "Older", 3.0, 4.0, None, "seed")],
+                          "city_id long, name string, latitude double, longitude double, "
+                          "country string, load_batch string"
+                          ).write.partitionBy("load_batch").parquet(cities_path)
     body = '[{"name":"%s","lat":%s,"lon":2.5,"country":"BB"}]'
     # Made-up geocoding responses for the test.
     rows = [(i, 100 + i, "q", _dt.datetime(2024, 1, 1), 200, body % ("Same", i), None) for i in range(1, 7)]
@@ -86,6 +87,12 @@ def test_load_cities_numbers_above_existing(spark, workdir):
     stored = read_cities(spark, cities_path).collect()
     assert len(stored) == 8
     assert {r.city_id for r in stored if r.name == "Same"} == set(ids)
+    again = ingest.load_cities(responses, cities_path, os.path.join(workdir, "q"), batch_id="b1").collect()
+    assert sorted(r.city_id for r in again) == sorted(ids)
+    assert read_cities(spark, cities_path).count() == 8
+    ingest.load_cities(responses, cities_path, os.path.join(workdir, "q"), batch_id="b2")
+    after = read_cities(spark, cities_path).collect()
+    assert len(after) == 14 and len({r.city_id for r in after}) == 14
 
 
 def _backfill_inputs(spark, workdir):

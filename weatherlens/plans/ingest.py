@@ -16,7 +16,7 @@ Run as scheduled entry points::
     python -m weatherlens.plans.ingest weather --responses R --weather W \
         --quarantine Q [--load-id hourly-2024012513] [--tz UTC]
     python -m weatherlens.plans.ingest cities --responses R --cities C \
-        --quarantine Q
+        --quarantine Q [--batch-id geocode-2024-01]
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from weatherlens.operators.payloads import READING_COLUMNS, classify_geocodes, classify_weather
 from weatherlens.session import build_session, checkpoint_root
 from weatherlens.sources.tables import (
-    CITIES_SCHEMA, append_cities, append_observations, conform, number_new_cities,
-    read_cities, read_geocode_responses, read_weather_responses, write_partitioned,
+    CITIES_SCHEMA, CITY_BATCH_COLUMN, append_cities, append_observations, conform,
+    number_new_cities, read_cities, read_geocode_responses, read_weather_responses,
+    write_partitioned,
 )
 
 QUARANTINE_COLUMNS = ["response_id", "city_id", "fetched_at", "status", "body", "error", "reason"]
@@ -95,24 +96,28 @@ def load_cities(responses: DataFrame, cities_table: str, quarantine_path: str,
     """Append new cities from landed geocoding responses; return them with ids.
 
     The numbered rows are stored once (reliable checkpoint) so the ids
-    appended to the dimension are exactly the ids returned. Rejects land in
-    the quarantine table under ``batch_id``.
+    appended to the dimension are exactly the ids returned. New rows land
+    as batch ``batch_id`` of the city table and rejects under the same
+    batch in the quarantine table; rerunning a batch numbers above every
+    other batch and replaces its own rows, so nothing is added twice.
     """
     spark = responses.sparkSession
     checkpoint_root(spark)
+    batch = batch_id or ("geocode-" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S"))
     staged = classify_geocodes(responses).select(
         *GEO_QUARANTINE_COLUMNS[:-1], "reason", "name", "latitude", "longitude", "country"
     ).checkpoint(eager=True)
-    existing = read_cities(spark, cities_table)
+    existing = read_cities(spark, cities_table, keep_batch=True)
+    if CITY_BATCH_COLUMN in existing.columns:
+        existing = existing.where(F.col(CITY_BATCH_COLUMN) != F.lit(batch))
     accepted = staged.where(F.col("reason").isNull()).select(
         "response_id", "request_id", "name", "latitude", "longitude", "country")
     numbered = number_new_cities(accepted, existing, ["response_id"]).select(
         *NEW_CITY_COLUMNS).checkpoint(eager=True)
 
     rejects = staged.where(F.col("reason").isNotNull()).select(*GEO_QUARANTINE_COLUMNS)
-    batch = batch_id or ("geocode-" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S"))
     write_partitioned(rejects.withColumn("batch_id", F.lit(batch)), quarantine_path, ["batch_id"])
-    append_cities(conform(numbered, CITIES_SCHEMA), cities_table)
+    append_cities(conform(numbered, CITIES_SCHEMA), cities_table, batch)
     return numbered
 
 
@@ -129,6 +134,7 @@ def _main(argv: list[str] | None = None) -> None:
     c.add_argument("--responses", required=True)
     c.add_argument("--cities", required=True)
     c.add_argument("--quarantine", required=True)
+    c.add_argument("--batch-id", default=None)
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job == "weather":
@@ -136,7 +142,8 @@ def _main(argv: list[str] | None = None) -> None:
         ingest_batch(responses, args.weather, args.quarantine,
                      args.load_id or hourly_load_id(), args.tz)
     else:
-        load_cities(read_geocode_responses(spark, args.responses), args.cities, args.quarantine)
+        load_cities(read_geocode_responses(spark, args.responses), args.cities, args.quarantine,
+                    args.batch_id)
 
 
 if __name__ == "__main__":

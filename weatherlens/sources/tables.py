@@ -81,12 +81,20 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: tuple[str, ...] = (
     return df.select(*cols)
 
 
-def read_cities(spark: SparkSession, path: str) -> DataFrame:
-    """The city dimension. The legacy column spelling ``longtitude`` is accepted."""
+CITY_BATCH_COLUMN = "load_batch"
+
+
+def read_cities(spark: SparkSession, path: str, keep_batch: bool = False) -> DataFrame:
+    """The city dimension. The legacy column spelling ``longtitude`` is accepted.
+
+    Tables written by ``append_cities`` carry a ``load_batch`` partition
+    column; it is dropped unless ``keep_batch`` is set.
+    """
     df = spark.read.parquet(path)
     if "longitude" not in df.columns and "longtitude" in df.columns:
         df = df.withColumnRenamed("longtitude", "longitude")
-    return conform(df, CITIES_SCHEMA)
+    extra = (CITY_BATCH_COLUMN,) if keep_batch else ()
+    return conform(df, CITIES_SCHEMA, keep_extra=extra)
 
 
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
@@ -189,6 +197,11 @@ def number_new_cities(new_rows: DataFrame, existing: DataFrame, order_cols: list
     return numbered.drop("_bucket", "_rn", "_offset")
 
 
-def append_cities(cities: DataFrame, table_path: str) -> None:
-    """Append new city rows (already numbered) to the city dimension."""
-    conform(cities, CITIES_SCHEMA).write.mode("append").parquet(table_path)
+def append_cities(cities: DataFrame, table_path: str, batch_id: str) -> None:
+    """Append new city rows (already numbered) to the city dimension as one batch.
+
+    Rows land under ``load_batch=<batch_id>`` with dynamic partition
+    overwrite: rerunning a batch replaces its own rows and adds nothing.
+    """
+    rows = conform(cities, CITIES_SCHEMA).withColumn(CITY_BATCH_COLUMN, F.lit(batch_id))
+    write_partitioned(rows, table_path, [CITY_BATCH_COLUMN])
