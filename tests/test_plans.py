@@ -68,3 +68,8 @@ def test_statistics_aggregate_before_the_city_join(spark, sf001):
 def test_each_body_is_parsed_once(spark, sf001):
     plan = _plan(feeds.reject_weather_responses(spark, sf001))
     assert plan.count("from_json") == 1
+
+
+def test_name_lookup_pushes_city_ids_to_the_scan(spark, sf001):
+    plan = _plan(reports.city_readings_by_name(spark, sf001))
+    assert "PushedFilters: [In(city_id, [" in plan

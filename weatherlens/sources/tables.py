@@ -141,7 +141,9 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
     Rows are rebalanced on ``obs_date`` before the write (the ``REBALANCE``
     hint): each task writes few date folders, and adaptive execution splits
     a hot date over several tasks and merges small ones, without the
-    sampling pass a range partitioning would need.
+    sampling pass a range partitioning would need. Inside each task rows
+    are sorted by ``city_id`` and ``time``, so Parquet row groups cover few
+    cities and filters on ``city_id`` skip most of them.
     """
     if loaded_at is not None:
         stamp = F.lit(loaded_at).cast("timestamp")
@@ -155,6 +157,7 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
            .withColumn("load_id", F.lit(load_id)))
     out = conform(out, WEATHER_SCHEMA, keep_extra=tuple(PARTITION_COLUMNS))
     (out.hint("rebalance", "obs_date")
+        .sortWithinPartitions("obs_date", "city_id", "time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
