@@ -27,6 +27,9 @@ CITY_COLUMNS = ["name", "latitude", "longitude", "country"]
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Most city ids a lookup hands to the scan as a pushed IN filter.
+PUSHED_ID_LIMIT = 1000
+
 # Share of all rows above which one key counts as hot in a salted join.
 HOT_KEY_SHARE = 0.01
 
@@ -115,3 +118,16 @@ def lookup_join(facts: DataFrame, side: DataFrame, key: str | list[str], how: st
     if stored.limit(max_rows + 1).count() <= max_rows:
         return facts.join(F.broadcast(stored), key, how)
     return salted_join(facts, stored, key, how)
+
+
+def restrict_to_cities(weather: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add ``city_id IN (...)`` for a short list of chosen cities.
+
+    The list goes to the Parquet reader as a pushed filter, so row groups of
+    other cities are skipped before any join. Longer lists leave the
+    readings unchanged (the join alone selects them).
+    """
+    ids = chosen.select("city_id").distinct().limit(PUSHED_ID_LIMIT + 1).collect()
+    if len(ids) > PUSHED_ID_LIMIT:
+        return weather
+    return weather.where(F.col("city_id").isin([r.city_id for r in ids]))

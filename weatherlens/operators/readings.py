@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 
 from weatherlens.functions.periods import ALL_PERIODS, date_in_period, span_of, time_in_range
 from weatherlens.functions.timefns import observation_date
-from weatherlens.operators.joins import CITY_COLUMNS, lookup_join, with_cities
+from weatherlens.operators.joins import CITY_COLUMNS, lookup_join, restrict_to_cities, with_cities
 
 READING_OUT = ["city_id", "time", "temperature", "description", "loaded_at"]
 
-# Most city ids a lookup hands to the scan as a pushed IN filter.
-PUSHED_ID_LIMIT = 1000
-
 
 def readings_with_cities(weather: DataFrame, cities: DataFrame, how: str = "left") -> DataFrame:
     """Every reading with its city's name, coordinates and country.
@@ -39,11 +36,7 @@ def readings_for(weather: DataFrame, cities: DataFrame, column: str, value: str)
     other = "country" if column == "name" else "name"
     chosen = cities.where(F.col(column) == F.lit(value)).select("city_id", other)
     chosen = chosen.checkpoint(eager=True)
-    ids = chosen.select("city_id").distinct().limit(PUSHED_ID_LIMIT + 1).collect()
-    if len(ids) <= PUSHED_ID_LIMIT:
-        # A short id list goes to the Parquet reader as an IN filter, so row
-        # groups of other cities are skipped before the join.
-        weather = weather.where(F.col("city_id").isin([r.city_id for r in ids]))
+    weather = restrict_to_cities(weather, chosen)
     return lookup_join(weather, chosen, "city_id").select(
         "city_id", other, "time", "temperature", "description")
 
