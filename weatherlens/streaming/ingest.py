@@ -48,6 +48,28 @@ def start_ingest_stream(spark: SparkSession, landing_path: str, weather_table: s
         ingest_batch(batch, weather_table, quarantine_path, load_id, tz)
 
     writer = (stream.writeStream.foreachBatch(handle)
-              .option("checkpointLocation", checkpoint_path).queryName("ingest_stream"))
+              .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
     return writer.start()
+
+
+def _main(argv: list[str] | None = None) -> None:
+    import argparse
+
+    from weatherlens.session import build_session
+
+    parser = argparse.ArgumentParser(prog="weatherlens.streaming.ingest")
+    parser.add_argument("--landing", required=True)
+    parser.add_argument("--weather", required=True)
+    parser.add_argument("--quarantine", required=True)
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--tz", default="UTC")
+    parser.add_argument("--drain", action="store_true", help="process what has landed, then stop")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    start_ingest_stream(spark, args.landing, args.weather, args.quarantine, args.checkpoint,
+                        args.tz, available_now=args.drain).awaitTermination()
+
+
+if __name__ == "__main__":
+    _main()
