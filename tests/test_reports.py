@@ -73,3 +73,15 @@ def test_reports_ignore_the_session_zone(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same_rows(got, rows_of_sql(sf001, _sql(name)))
+
+
+def test_unknown_name_gives_no_rows(spark, sf001):
+    import datetime as _dt
+    from weatherlens.operators import readings, stats
+    from weatherlens.sources.tables import read_cities, read_weather, table_file
+    w = read_weather(spark, table_file(sf001, "weather"))
+    c = read_cities(spark, table_file(sf001, "cities"))
+    assert stats.city_stats(w, c, "last_7_days", _dt.date(2024, 1, 25), name="No Such Place").count() == 0
+    assert readings.readings_for(w, c, "country", "??").count() == 0
+    with pytest.raises(ValueError):
+        stats.city_stats(w, c, "fortnight", _dt.date(2024, 1, 25), name="Norvik")

@@ -120,14 +120,19 @@ def lookup_join(facts: DataFrame, side: DataFrame, key: str | list[str], how: st
     return salted_join(facts, stored, key, how)
 
 
-def restrict_to_cities(weather: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Add ``city_id IN (...)`` for a short list of chosen cities.
-
-    The list goes to the Parquet reader as a pushed filter, so row groups of
-    other cities are skipped before any join. Longer lists leave the
-    readings unchanged (the join alone selects them).
+def chosen_cities_join(facts: DataFrame, chosen: DataFrame, how: str = "inner") -> DataFrame:
+    """Join readings to a usually tiny set of chosen cities.
+
+    ``chosen`` (``city_id`` plus attributes) is stored once. When it holds
+    at most ``PUSHED_ID_LIMIT`` rows (read in one bounded collect), its ids
+    go to the Parquet reader as a pushed ``IN`` filter, so row groups of
+    other cities are skipped, and the rows are broadcast. A larger set
+    takes the general lookup join.
     """
-    ids = chosen.select("city_id").distinct().limit(PUSHED_ID_LIMIT + 1).collect()
-    if len(ids) > PUSHED_ID_LIMIT:
-        return weather
-    return weather.where(F.col("city_id").isin([r.city_id for r in ids]))
+    checkpoint_root(chosen.sparkSession)
+    stored = chosen.checkpoint(eager=True)
+    few = stored.select("city_id").limit(PUSHED_ID_LIMIT + 1).collect()
+    if len(few) > PUSHED_ID_LIMIT:
+        return lookup_join(facts, stored, "city_id", how)
+    ids = sorted({r.city_id for r in few if r.city_id is not None})
+    return facts.where(F.col("city_id").isin(ids)).join(F.broadcast(stored), "city_id", how)

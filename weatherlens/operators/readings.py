@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weatherlens.functions.periods import ALL_PERIODS, date_in_period, span_of, time_in_range
 from weatherlens.functions.timefns import observation_date
-from weatherlens.operators.joins import CITY_COLUMNS, lookup_join, restrict_to_cities, with_cities
+from weatherlens.operators.joins import CITY_COLUMNS, chosen_cities_join, with_cities
 
 READING_OUT = ["city_id", "time", "temperature", "description", "loaded_at"]
 
@@ -26,8 +26,9 @@ def readings_for(weather: DataFrame, cities: DataFrame, column: str, value: str)
     """Readings of the cities whose ``column`` (name or country) equals ``value``.
 
     The filter runs on the dimension first; the few matching cities are
-    broadcast after a size check, so the readings scan is never shuffled
-    (a salted join takes over if the match is unexpectedly large).
+    counted, pushed into the readings scan as an ``IN`` filter and
+    broadcast, so the readings are never shuffled (a salted join takes
+    over if the match is unexpectedly large).
     Comparison is exact (case, blanks and Unicode form count); NULL never
     matches.
     """
@@ -35,9 +36,7 @@ def readings_for(weather: DataFrame, cities: DataFrame, column: str, value: str)
         raise ValueError("column must be 'name' or 'country'")
     other = "country" if column == "name" else "name"
     chosen = cities.where(F.col(column) == F.lit(value)).select("city_id", other)
-    chosen = chosen.checkpoint(eager=True)
-    weather = restrict_to_cities(weather, chosen)
-    return lookup_join(weather, chosen, "city_id").select(
+    return chosen_cities_join(weather, chosen).select(
         "city_id", other, "time", "temperature", "description")
 
 

@@ -33,7 +33,7 @@ from weatherlens.functions.periods import (
     STATS_PERIODS, filter_dates, filter_period, period_bounds, period_tags, span_of,
 )
 from weatherlens.functions.timefns import observation_date, week_start
-from weatherlens.operators.joins import restrict_to_cities
+from weatherlens.operators.joins import chosen_cities_join
 
 STAT_COLUMNS = ["max_temp", "min_temp", "stddev_temp"]
 
@@ -122,10 +122,12 @@ def period_stats(weather: DataFrame, cities: DataFrame, key: str, period: str,
     _check_key(key)
     period_bounds(period, as_of)
     dim = _dimension(cities, key)
-    if value is not None:
-        dim = dim.where(F.col(key) == F.lit(value)).checkpoint(eager=True)
-        weather = restrict_to_cities(weather, dim)
     rows = filter_period(weather, period, as_of).select("city_id", "temperature")
+    if value is not None:
+        # One name or country: select its readings before aggregating.
+        chosen = chosen_cities_join(rows, dim.where(F.col(key) == F.lit(value)))
+        merged = merge_partials(temperature_partials(chosen, ["city_id", key]), [key])
+        return merged.select(key, *STAT_COLUMNS)
     partials = temperature_partials(rows, ["city_id"])
     merged = merge_partials(partials.join(dim, "city_id"), [key])
     return merged.select(key, *STAT_COLUMNS)
