@@ -104,3 +104,61 @@ def test_every_response_is_read_or_rejected_once(spark, rows):
         assert status == 200 and error is None
         assert isinstance(parsed["dt"], int) and parsed["main"]["temp"] is not None
         assert parsed["weather"] and parsed["weather"][0]["description"] is not None
+
+
+def _geo_body():
+    match = st.fixed_dictionaries({
+        "name": st.one_of(st.text(max_size=8), st.none()),
+        "lat": st.one_of(st.floats(-90, 90, allow_nan=False), st.integers(-90, 90), st.none()),
+        "lon": st.one_of(st.floats(-180, 180, allow_nan=False), st.none()),
+        "country": st.one_of(st.sampled_from(["NO", "PL", ""]), st.none()),
+    })
+    good = st.lists(match, max_size=3).map(json.dumps)
+    return st.one_of(good, good.map(lambda s: s[: len(s) // 2]),
+                     st.just('{"message":"bad key"}'), st.text(max_size=10), st.none())
+
+
+@settings(max_examples=8, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(rows=st.lists(st.tuples(st.sampled_from([200, 200, 429, None]), _geo_body(),
+                               st.sampled_from([None, None, "refused"])), min_size=1, max_size=30))
+def test_every_geocode_is_read_or_rejected_once(spark, rows):
+    # Made-up geocoding bodies, some cut off or not JSON at all.
+    df = spark.createDataFrame(
+        [(i, 100 + i, "q", _dt.datetime(2024, 1, 1), s, b, e) for i, (s, b, e) in enumerate(rows)],
+        "response_id long, request_id long, query string, fetched_at timestamp, "
+        "status int, body string, error string")
+    accepted = {r.response_id: r for r in payloads.parse_geocodes(df).collect()}
+    rejected = {r.response_id: r.reason for r in payloads.geocode_rejects(df).collect()}
+    assert set(accepted).isdisjoint(rejected)
+    assert set(accepted) | set(rejected) == set(range(len(rows)))
+    for rid, r in accepted.items():
+        first = json.loads(rows[rid][1])[0]
+        assert (r.name, r.latitude, r.longitude, r.country) == (
+            first["name"], float(first["lat"]), float(first["lon"]), first["country"])
+    for rid, reason in rejected.items():
+        status, body, error = rows[rid]
+        if error is not None or status is None:
+            assert reason == "transport"
+        elif status != 200:
+            assert reason == "http_status"
+        elif body == "[]":
+            assert reason == "no_match"
+
+
+def test_vocabulary_index_is_dense_and_repeatable(spark):
+    from weatherlens.plans.backfill import indexed_vocabulary
+    values = [f"v{i % 300}" for i in range(3000)] + [None, "", "light rain", "Light Rain"]
+    df = spark.createDataFrame([(v,) for v in values], "description string")
+    a = {r.description: r.idx for r in indexed_vocabulary(df.repartition(3), "description").collect()}
+    b = {r.description: r.idx for r in indexed_vocabulary(df.repartition(11), "description").collect()}
+    assert a == b
+    assert sorted(a.values()) == list(range(len(set(values))))
+
+
+def test_new_city_ids_are_dense_above_existing(spark):
+    from weatherlens.sources.tables import number_new_cities
+    existing = spark.createDataFrame([(41,), (7,)], "city_id long")
+    new = spark.range(1000).selectExpr("id AS response_id", "'Same' AS name")
+    ids = sorted(r.city_id for r in number_new_cities(new, existing, ["response_id"], buckets=16).collect())
+    assert ids == list(range(42, 1042))

@@ -212,3 +212,15 @@ def test_quality_checks_without_broadcast_match_sql(spark, odd_dir, monkeypatch)
                      rows_of_sql(odd_dir, reports.DUPLICATE_READINGS_SQL))
     assert_same_rows(rows_of_df(quality.conflicting_readings(w)),
                      rows_of_sql(odd_dir, reports.CONFLICTING_READINGS_SQL))
+
+
+def test_snapshot_of_partitioned_weather(spark, workdir, sf0001):
+    table = os.path.join(workdir, "weather")
+    append_observations(read_weather(spark, table_file(sf0001, "weather")), table, "seed")
+    root = os.path.join(workdir, "snaps")
+    out = snapshot.snapshot_tables(spark, {"weather": read_weather(spark, table),
+                                           "cities": read_cities(spark, table_file(sf0001, "cities"))},
+                                   root, stamp="2024-01-25_1200")
+    assert dict(out.collect()) == {"weather": 7000, "cities": 40}
+    copy = read_weather(spark, os.path.join(root, "2024-01-25_1200", "weather"))
+    assert sorted(map(tuple, copy.collect())) == sorted(map(tuple, read_weather(spark, table).collect()))
