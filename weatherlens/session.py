@@ -8,7 +8,8 @@ tests that want the settings the jobs are tuned for:
   session zone is stable (the jobs themselves avoid zone-dependent casts);
 * adaptive query execution with partition coalescing and skew-join
   splitting, because one city can hold a large share of all readings;
-* Arrow for the few pandas steps (HTTP fetches).
+* Arrow for the few pandas steps (HTTP fetches);
+* checkpoint files cleaned by Spark when no longer referenced.
 
 ``scratch_dir`` names a folder under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``) for lineage cuts and intermediate tables.
@@ -28,6 +29,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Let Spark delete the checkpoint files of stored intermediate results
+    # once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
