@@ -14,7 +14,8 @@ Plan shape
    broadcast; the second scan of the readings probes it with a hash join
    on ``(bucket, temperature)``, so the readings are never shuffled or
    sorted. Only tied readings survive.
-3. The few tied readings are joined to the city dimension.
+3. The tied readings are joined to the city dimension (broadcast after a
+   row count, or a salted join for a large dimension).
 
 A ranking window (``rank() == 1`` per bucket) gives the same rows but
 sorts every reading; the aggregate-and-probe plan keeps the hot path in
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherlens.functions.timefns import bucket_start
-from weatherlens.operators.joins import bounded_broadcast
+from weatherlens.operators.joins import bounded_broadcast, with_cities
 
 KINDS = {"max": F.max, "min": F.min}
 
@@ -68,7 +69,7 @@ def extreme_cities(weather: DataFrame, cities: DataFrame, grain: str, kind: str
     sorted by bucket, then name (binary order), then temperature.
     """
     tied = extreme_readings(weather, grain, kind)
-    named = tied.join(cities.select("city_id", "name"), "city_id").select(
+    named = with_cities(tied, cities, "inner", columns=["name"]).select(
         "bucket", "temperature", "name")
     if ordered:
         named = named.orderBy("bucket", "name", "temperature")
