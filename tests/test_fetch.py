@@ -66,3 +66,33 @@ def test_requests_are_paced_per_task(spark):
                                 partitions=1, concurrency=3, min_interval=0.05).collect()
     assert len(landed) == 10
     assert _time.perf_counter() - start >= 0.45
+
+
+class FakeGeocoder:
+    """Made-up geocoder for the test: one match per non-empty name."""
+
+    def __call__(self, url):
+        import json
+        import urllib.parse
+        q = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(url).query)).get("q", "")
+        if not q.strip():
+            return 200, "[]"
+        return 200, json.dumps([{"name": q.strip().title(), "lat": 1.5, "lon": 2.5, "country": "ZZ"}])
+
+
+def test_collect_cities_lands_then_numbers(spark, sf001, workdir):
+    from weatherlens.plans.collect import collect_cities
+    from weatherlens.sources.tables import read_cities
+    cities_table = os.path.join(workdir, "cities")
+    spark.read.parquet(table_file(sf001, "cities")).selectExpr(
+        "*", "'seed' AS load_batch").write.partitionBy("load_batch").parquet(cities_table)
+    before = read_cities(spark, cities_table)
+    top = before.agg(F.max("city_id")).first()[0]
+    out = collect_cities(spark, table_file(sf001, "place_queries"), os.path.join(workdir, "landing"),
+                         cities_table, os.path.join(workdir, "q"), FakeGeocoder(), "geocode-test",
+                         partitions=4).collect()
+    places = spark.read.parquet(table_file(sf001, "place_queries"))
+    named = places.where(F.length(F.trim(F.col("query"))) > 0).count()
+    assert len(out) == named
+    assert min(r.city_id for r in out) > top and len({r.city_id for r in out}) == len(out)
+    assert read_cities(spark, cities_table).count() == before.count() + named
