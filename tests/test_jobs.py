@@ -224,3 +224,27 @@ def test_snapshot_of_partitioned_weather(spark, workdir, sf0001):
     assert dict(out.collect()) == {"weather": 7000, "cities": 40}
     copy = read_weather(spark, os.path.join(root, "2024-01-25_1200", "weather"))
     assert sorted(map(tuple, copy.collect())) == sorted(map(tuple, read_weather(spark, table).collect()))
+
+
+def test_cli_runs_parameterised_analyses(spark, sf001, workdir):
+    from weatherlens.plans import cli
+    w, c = table_file(sf001, "weather"), table_file(sf001, "cities")
+    out = os.path.join(workdir, "out")
+    df = cli.main(["city-stats", "--weather", w, "--cities", c, "--period", "last_7_days",
+                   "--as-of", "2024-01-25", "--name", "Norvik", "--out", out], spark=spark)
+    assert spark.read.parquet(out).count() == df.count() == 1
+    with pytest.raises(Exception):
+        cli.main(["city-stats", "--weather", w, "--cities", c, "--out", out], spark=spark)
+    cold = cli.main(["extremes", "--weather", w, "--cities", c, "--kind", "min", "--grain", "week",
+                     "--ordered", "--show"], spark=spark)
+    assert cold.columns == ["bucket", "temperature", "name"]
+
+
+def test_writers_refuse_a_file_target(spark, sf0001, workdir):
+    target = os.path.join(workdir, "not-a-table.parquet")
+    with open(target, "w") as fh:
+        fh.write("placeholder")
+    df = read_weather(spark, table_file(sf0001, "weather"))
+    with pytest.raises(ValueError):
+        append_observations(df, target, "never")
+    assert open(target).read() == "placeholder"

@@ -23,6 +23,10 @@ class HadoopFs:
     def exists(self, *parts: str) -> bool:
         return bool(self.fs.exists(self.child(*parts)))
 
+    def is_file(self, *parts: str) -> bool:
+        p = self.child(*parts)
+        return bool(self.fs.exists(p)) and bool(self.fs.getFileStatus(p).isFile())
+
     def touch(self, *parts: str) -> None:
         self.fs.create(self.child(*parts), False).close()
 

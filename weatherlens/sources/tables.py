@@ -156,6 +156,7 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
            .withColumn("obs_date", F.col("time").cast("date"))
            .withColumn("load_id", F.lit(load_id)))
     out = conform(out, WEATHER_SCHEMA, keep_extra=tuple(PARTITION_COLUMNS))
+    _check_folder_table(out, table_path)
     (out.hint("rebalance", "obs_date")
         .sortWithinPartitions("obs_date", "city_id", "time")
         .write.mode("overwrite")
@@ -164,8 +165,16 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
         .parquet(table_path))
 
 
+def _check_folder_table(df: DataFrame, path: str) -> None:
+    # Partition-scoped overwrites need a folder table; never write over a file.
+    from weatherlens.sources.fs import HadoopFs
+    if HadoopFs(df.sparkSession, path).is_file():
+        raise ValueError(f"{path} is a file; partitioned tables are folders")
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Idempotent partitioned write: replaces only the partitions present in ``df``."""
+    _check_folder_table(df, path)
     (df.hint("rebalance", *partition_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
