@@ -85,3 +85,21 @@ def test_unknown_name_gives_no_rows(spark, sf001):
     assert readings.readings_for(w, c, "country", "??").count() == 0
     with pytest.raises(ValueError):
         stats.city_stats(w, c, "fortnight", _dt.date(2024, 1, 25), name="Norvik")
+
+
+def test_workspace_answers_match_reports(spark, sf001):
+    import datetime as _dt
+    from weatherlens.plans.workspace import WeatherTables
+    wt = WeatherTables.from_paths(spark, f"{sf001}/weather.parquet", f"{sf001}/cities.parquet")
+    as_of = _dt.date(2024, 1, 25)
+    assert_same_rows(rows_of_df(wt.stats_for_city("Norvik", "last_7_days", as_of)),
+                     rows_of_sql(sf001, reports.CITY_STATS_FOR_NAME_SQL))
+    assert_same_rows(rows_of_df(wt.stats_for_country(None, "today", as_of)),
+                     rows_of_sql(sf001, reports.COUNTRY_STATS_TODAY_SQL))
+    hourly, daily, weekly = wt.hottest_cities()
+    assert_same_rows(rows_of_df(daily), rows_of_sql(sf001, reports.HOTTEST_DAILY_SQL))
+    _, _, cold_weekly = wt.coldest_cities()
+    assert_same_rows(rows_of_df(cold_weekly), rows_of_sql(sf001, reports.COLDEST_WEEKLY_SQL))
+    yesterday, last_week = wt.rainy_hours(as_of)
+    assert_same_rows(rows_of_df(last_week), rows_of_sql(sf001, reports.RAINY_HOURS_LAST_WEEK_SQL))
+    assert wt.countries().count() == len(rows_of_sql(sf001, reports.DISTINCT_COUNTRIES_SQL))
