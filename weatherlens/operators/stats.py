@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherlens.functions.periods import (
-    STATS_PERIODS, filter_dates, filter_period, period_bounds, period_tags, span_of,
+    STATS_PERIODS, filter_dates, filter_period, period_bounds, period_tags, span_of, today_in,
 )
 from weatherlens.functions.timefns import observation_date, week_start
 from weatherlens.operators.joins import chosen_cities_join
@@ -135,14 +135,14 @@ def period_stats(weather: DataFrame, cities: DataFrame, key: str, period: str,
 
 def city_stats(weather: DataFrame, cities: DataFrame, period: str = "today",
                as_of: _dt.date | None = None, name: str | None = None) -> DataFrame:
-    """Per-city-name statistics for a period (default today)."""
-    return period_stats(weather, cities, "name", period, as_of or _dt.date.today(), name)
+    """Per-city-name statistics for a period (default today, UTC date)."""
+    return period_stats(weather, cities, "name", period, as_of or today_in(), name)
 
 
 def country_stats(weather: DataFrame, cities: DataFrame, period: str = "today",
                   as_of: _dt.date | None = None, country: str | None = None) -> DataFrame:
     """Per-country statistics, pooled over each country's cities."""
-    return period_stats(weather, cities, "country", period, as_of or _dt.date.today(), country)
+    return period_stats(weather, cities, "country", period, as_of or today_in(), country)
 
 
 def all_period_stats(weather: DataFrame, cities: DataFrame, key: str, as_of: _dt.date,
