@@ -248,3 +248,19 @@ def test_writers_refuse_a_file_target(spark, sf0001, workdir):
     with pytest.raises(ValueError):
         append_observations(df, target, "never")
     assert open(target).read() == "placeholder"
+
+
+def test_restore_newest_live_snapshot(spark, workdir, sf0001):
+    root = os.path.join(workdir, "snaps")
+    cities = read_cities(spark, table_file(sf0001, "cities"))
+    weather = read_weather(spark, table_file(sf0001, "weather"))
+    snapshot.snapshot_tables(spark, {"weather": weather, "cities": cities}, root,
+                             stamp="2024-01-25_1000", keep=1)
+    snapshot.snapshot_tables(spark, {"weather": weather.limit(10), "cities": cities}, root,
+                             stamp="2024-01-25_1100", keep=1)
+    out = snapshot.restore_snapshot(spark, root, os.path.join(workdir, "restored"))
+    assert dict(out.collect()) == {"weather": 10, "cities": 40}
+    with pytest.raises(ValueError):
+        snapshot.read_snapshot(spark, root, "2024-01-25_1000")
+    with pytest.raises(Exception):
+        snapshot.restore_snapshot(spark, root, os.path.join(workdir, "restored"))

@@ -98,3 +98,38 @@ def expire_old_snapshots(spark: SparkSession, root: str, keep: int = 24) -> list
         if not fs.exists(stamp, EXPIRED_MARKER):
             fs.touch(stamp, EXPIRED_MARKER)
     return expired
+
+
+def read_snapshot(spark: SparkSession, root: str, stamp: str | None = None) -> dict[str, DataFrame]:
+    """The tables of one live snapshot (the newest when ``stamp`` is None)."""
+    live = live_snapshots(spark, root)
+    if not live:
+        raise ValueError(f"no complete, unexpired snapshot under {root}")
+    chosen = stamp or live[-1]
+    if chosen not in live:
+        raise ValueError(f"snapshot {chosen!r} is not complete or has expired")
+    fs = _Fs(spark, f"{root.rstrip('/')}/{chosen}")
+    return {name: spark.read.parquet(f"{root.rstrip('/')}/{chosen}/{name}")
+            for name in fs.subfolders()}
+
+
+def restore_snapshot(spark: SparkSession, root: str, target_root: str,
+                     stamp: str | None = None) -> DataFrame:
+    """Write a snapshot's tables into new folders under ``target_root``.
+
+    Existing folders are never replaced: restoring onto a table that is
+    already there is an error. Returns ``(table_name, rows)`` read back from
+    the restored copies.
+    """
+    tables = read_snapshot(spark, root, stamp)
+    counts = []
+    for name in [t for t in COPY_ORDER if t in tables] + [t for t in tables if t not in COPY_ORDER]:
+        df = tables[name]
+        target = f"{target_root.rstrip('/')}/{name}"
+        writer = df.write.mode("errorifexists")
+        parts = [c for c in PARTITION_COLUMNS if c in df.columns]
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(target)
+        counts.append((name, spark.read.parquet(target).count()))
+    return spark.createDataFrame(counts, RESULT_SCHEMA)
