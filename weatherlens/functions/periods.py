@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from weatherlens.functions.timefns import ntz_literal
 
 STATS_PERIODS = ("today", "yesterday", "current_week", "last_7_days")
-RAIN_PERIODS = ("yesterday", "last_week")
 ALL_PERIODS = ("today", "yesterday", "current_week", "last_7_days", "last_week")
 
 

@@ -80,17 +80,6 @@ NEW_CITY_COLUMNS = ["response_id", "request_id", "city_id", "name", "latitude",
                     "country"]
 
 
-def new_cities(responses: DataFrame, existing_cities: DataFrame) -> DataFrame:
-    """Accepted first matches numbered above every existing ``city_id``.
-
-    No deduplication: the same place returned by several responses gives
-    several rows, as does a namesake.
-    """
-    accepted = classify_geocodes(responses).where(F.col("reason").isNull()).select(
-        "response_id", "request_id", "name", "latitude", "longitude", "country")
-    return number_new_cities(accepted, existing_cities, ["response_id"]).select(*NEW_CITY_COLUMNS)
-
-
 def load_cities(responses: DataFrame, cities_table: str, quarantine_path: str,
                 batch_id: str | None = None) -> DataFrame:
     """Append new cities from landed geocoding responses; return them with ids.

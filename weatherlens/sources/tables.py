@@ -22,7 +22,6 @@ which writer produced the files. Partition columns of tables written here
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -123,11 +122,6 @@ def table_file(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def new_load_id(prefix: str = "load") -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{prefix}-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
 def append_observations(readings: DataFrame, table_path: str, load_id: str,
                         loaded_at: _dt.datetime | None = None) -> None:
     """Append one load of readings to the weather table.
