@@ -264,3 +264,22 @@ def test_restore_newest_live_snapshot(spark, workdir, sf0001):
         snapshot.read_snapshot(spark, root, "2024-01-25_1000")
     with pytest.raises(Exception):
         snapshot.restore_snapshot(spark, root, os.path.join(workdir, "restored"))
+
+
+def test_extremes_without_broadcast_match_sql(spark, odd_dir, monkeypatch):
+    from tests.compare import assert_same_rows, rows_of_df, rows_of_sql
+    from weatherlens.operators import extremes, joins
+    from weatherlens.plans import reports
+    # Force the shuffle-join paths of every size-checked broadcast.
+    original = joins.bounded_broadcast
+    monkeypatch.setattr(extremes, "bounded_broadcast", lambda df, max_rows=0: original(df, 0))
+    original_with = joins.with_cities
+    monkeypatch.setattr(extremes, "with_cities",
+                        lambda r, c, how="inner", columns=None: original_with(
+                            r, c, how, columns, max_broadcast_rows=0, salt_buckets=4))
+    w = read_weather(spark, table_file(odd_dir, "weather"))
+    c = read_cities(spark, table_file(odd_dir, "cities"))
+    assert_same_rows(rows_of_df(extremes.hottest_cities(w, c, "hour")),
+                     rows_of_sql(odd_dir, reports.HOTTEST_HOURLY_SQL))
+    assert_same_rows(rows_of_df(extremes.coldest_cities(w, c, "day")),
+                     rows_of_sql(odd_dir, reports.COLDEST_DAILY_SQL))
