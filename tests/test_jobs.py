@@ -283,3 +283,28 @@ def test_extremes_without_broadcast_match_sql(spark, odd_dir, monkeypatch):
                      rows_of_sql(odd_dir, reports.HOTTEST_HOURLY_SQL))
     assert_same_rows(rows_of_df(extremes.coldest_cities(w, c, "day")),
                      rows_of_sql(odd_dir, reports.COLDEST_DAILY_SQL))
+
+
+def test_backfill_load_holds_exactly_the_estimates(spark, workdir):
+    from tests.compare import assert_same_rows, rows_of_df
+    table, cities_path = _backfill_inputs(spark, workdir)
+    estimates = backfill.append_backfill(table, cities_path, _dt.date(2024, 1, 25), seed=9, spark=spark)
+    stored = read_weather(spark, table).where(F.col("load_id") == "backfill-seed9")
+    cols = ["city_id", "time", "temperature", "description"]
+    assert_same_rows(rows_of_df(stored.select(*cols)), rows_of_df(estimates.select(*cols)))
+
+
+def test_loads_are_clustered_by_city_and_time(spark, workdir, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+    table = os.path.join(workdir, "weather")
+    backfill.append_backfill(table_file(sf001, "weather"), table_file(sf001, "cities"),
+                             _dt.date(2024, 1, 25), seed=2, spark=spark, target_table=table)
+    append_observations(read_weather(spark, table_file(sf001, "weather")), table, "copy")
+    files = glob.glob(os.path.join(table, "*", "*", "*.parquet"))
+    assert files
+    for f in files:
+        t = pq.read_table(f, columns=["city_id", "time"]).to_pandas()
+        keys = list(zip(t.city_id, t.time))
+        assert keys == sorted(keys), f

@@ -22,6 +22,7 @@ which writer produced the files. Partition columns of tables written here
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -123,7 +124,8 @@ def table_file(tables_dir: str, name: str) -> str:
 
 
 def append_observations(readings: DataFrame, table_path: str, load_id: str,
-                        loaded_at: _dt.datetime | None = None) -> None:
+                        loaded_at: _dt.datetime | None = None,
+                        attach: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Append one load of readings to the weather table.
 
     Rows land under ``obs_date=<date>/load_id=<load_id>``. The write uses
@@ -136,8 +138,14 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
     hint): each task writes few date folders, and adaptive execution splits
     a hot date over several tasks and merges small ones, without the
     sampling pass a range partitioning would need. Inside each task rows
-    are sorted by ``city_id`` and ``time``, so Parquet row groups cover few
-    cities and filters on ``city_id`` skip most of them.
+    are sorted by date, load, city and time (the writer's required order
+    is a prefix, so Spark adds no sort of its own), so Parquet row groups
+    cover few cities and filters on ``city_id`` skip most of them.
+
+    ``attach`` may add wide columns after the shuffle, for example
+    descriptions through a broadcast join on a small index, so the shuffle
+    moves narrow rows (the sort inside each task comes after it); any input
+    column not in the weather schema is dropped before the write.
     """
     if loaded_at is not None:
         stamp = F.lit(loaded_at).cast("timestamp")
@@ -145,15 +153,19 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
         stamp = F.col("loaded_at").cast("timestamp")
     else:
         stamp = F.current_timestamp()
+    extra = [c for c in readings.columns if c not in READING_COLUMNS and c != "loaded_at"]
+    present = [c for c in READING_COLUMNS if c in readings.columns]
     out = (readings
-           .select(*READING_COLUMNS, stamp.alias("loaded_at"))
+           .select(*present, *extra, stamp.alias("loaded_at"))
            .withColumn("obs_date", F.col("time").cast("date"))
            .withColumn("load_id", F.lit(load_id)))
-    out = conform(out, WEATHER_SCHEMA, keep_extra=tuple(PARTITION_COLUMNS))
     _check_folder_table(out, table_path)
-    (out.hint("rebalance", "obs_date")
-        .sortWithinPartitions("obs_date", "city_id", "time")
-        .write.mode("overwrite")
+    staged = out.hint("rebalance", "obs_date")
+    if attach is not None:
+        staged = attach(staged)
+    final = (conform(staged, WEATHER_SCHEMA, keep_extra=tuple(PARTITION_COLUMNS))
+             .sortWithinPartitions("obs_date", "load_id", "city_id", "time"))
+    (final.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(table_path))
