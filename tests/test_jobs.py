@@ -308,3 +308,17 @@ def test_loads_are_clustered_by_city_and_time(spark, workdir, sf001):
         t = pq.read_table(f, columns=["city_id", "time"]).to_pandas()
         keys = list(zip(t.city_id, t.time))
         assert keys == sorted(keys), f
+
+
+def test_finished_load_is_not_rewritten(spark, workdir):
+    import glob
+    table, quarantine = os.path.join(workdir, "weather"), os.path.join(workdir, "q")
+    ingest.ingest_batch(_weather_responses(spark), table, quarantine, "hourly-x")
+    files = sorted(glob.glob(os.path.join(table, "*", "*", "*.parquet")))
+    again = ingest.ingest_batch(_weather_responses(spark), table, quarantine, "hourly-x")
+    assert sorted(glob.glob(os.path.join(table, "*", "*", "*.parquet"))) == files
+    assert sorted(r.city_id for r in again.collect()) == [1, 1, 2]
+    ingest.ingest_batch(_weather_responses(spark), table, quarantine, "hourly-x", replace=True)
+    rewritten = sorted(glob.glob(os.path.join(table, "*", "*", "*.parquet")))
+    assert rewritten != files and len(rewritten) == len(files)
+    assert read_weather(spark, table).count() == 3

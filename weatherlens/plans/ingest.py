@@ -31,8 +31,8 @@ from weatherlens.operators.payloads import READING_COLUMNS, classify_geocodes, c
 from weatherlens.session import build_session, checkpoint_root
 from weatherlens.sources.tables import (
     CITIES_SCHEMA, CITY_BATCH_COLUMN, append_cities, append_observations, conform,
-    number_new_cities, read_cities, read_geocode_responses, read_weather_responses,
-    write_partitioned,
+    load_completed, mark_load_completed, number_new_cities, read_cities,
+    read_geocode_responses, read_weather, read_weather_responses, write_partitioned,
 )
 
 QUARANTINE_COLUMNS = ["response_id", "city_id", "fetched_at", "status", "body", "error", "reason"]
@@ -46,17 +46,24 @@ def hourly_load_id(now: _dt.datetime | None = None) -> str:
 
 def ingest_batch(responses: DataFrame, weather_table: str, quarantine_path: str,
                  load_id: str, tz: str = "UTC",
-                 loaded_at: _dt.datetime | None = None) -> DataFrame:
+                 loaded_at: _dt.datetime | None = None, replace: bool = False) -> DataFrame:
     """Append one load of readings; quarantine rejects; return the readings.
 
     Readings land under ``obs_date=*/load_id=<load_id>`` of the weather table
     and rejects under ``load_id=<load_id>`` of the quarantine table, both
-    with dynamic partition overwrite: replaying a load replaces exactly its
-    own rows and every other load stays untouched. ``loaded_at`` defaults to
-    each response's arrival time, so a replay writes identical rows.
-    Nothing is deduplicated against rows already in the table.
+    with dynamic partition overwrite, and a marker records the finished
+    load. Replaying a finished load changes nothing and returns its stored
+    readings (so streams reading the table see no new files); an unfinished
+    one, or any load with ``replace=True``, is written again and replaces
+    exactly its own rows. Every other load stays untouched. ``loaded_at``
+    defaults to each response's arrival time, so a rewrite gives identical
+    rows. Nothing is deduplicated against rows already in the table.
     """
-    checkpoint_root(responses.sparkSession)
+    spark = responses.sparkSession
+    if not replace and load_completed(spark, weather_table, load_id):
+        stored = read_weather(spark, weather_table)
+        return stored.where(F.col("load_id") == F.lit(load_id)).select(*READING_COLUMNS)
+    checkpoint_root(spark)
     classified = classify_weather(responses, tz).select(
         *QUARANTINE_COLUMNS[:4],
         F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
@@ -71,6 +78,7 @@ def ingest_batch(responses: DataFrame, weather_table: str, quarantine_path: str,
     rejects = (staged.where(F.col("reason").isNotNull())
                .select(*QUARANTINE_COLUMNS).withColumn("load_id", F.lit(load_id)))
     write_partitioned(rejects, quarantine_path, ["load_id"])
+    mark_load_completed(spark, weather_table, load_id)
     return readings.select(*READING_COLUMNS)
 
 

@@ -171,6 +171,23 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
         .parquet(table_path))
 
 
+LOADS_FOLDER = "_loads"
+
+
+def load_completed(spark: SparkSession, table_path: str, load_id: str) -> bool:
+    """Whether a load finished writing (its marker exists in the table folder)."""
+    from weatherlens.sources.fs import HadoopFs
+    return HadoopFs(spark, table_path).exists(LOADS_FOLDER, load_id)
+
+
+def mark_load_completed(spark: SparkSession, table_path: str, load_id: str) -> None:
+    """Record that a load finished; readers ignore ``_``-prefixed folders."""
+    from weatherlens.sources.fs import HadoopFs
+    fs = HadoopFs(spark, table_path)
+    if not fs.exists(LOADS_FOLDER, load_id):
+        fs.touch(LOADS_FOLDER, load_id)
+
+
 def _check_folder_table(df: DataFrame, path: str) -> None:
     # Partition-scoped overwrites need a folder table; never write over a file.
     from weatherlens.sources.fs import HadoopFs
