@@ -73,3 +73,18 @@ def test_each_body_is_parsed_once(spark, sf001):
 def test_name_lookup_pushes_city_ids_to_the_scan(spark, sf001):
     plan = _plan(reports.city_readings_by_name(spark, sf001))
     assert "PushedFilters: [In(city_id, [" in plan
+
+
+def test_aggregations_run_in_generated_code(spark, sf001):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            reports.city_daily_stats(spark, sf001).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    nodes = [line for line in out.getvalue().splitlines()
+             if line.startswith("(") and ("HashAggregate" in line or "Project" in line
+                                          or "BroadcastHashJoin" in line)]
+    assert nodes and all("[codegen id" in line for line in nodes)
