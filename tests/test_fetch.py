@@ -39,6 +39,7 @@ def test_geocode_fan_out_keeps_every_request(spark, sf001):
 
 
 def test_http_transport_hides_its_key():
+    # A made-up key for the test; nothing is sent (the address is unreachable).
     made_up_key = "not-a-real-key"
     t = HttpTransport(made_up_key, timeout=0.01)
     assert made_up_key not in repr(t)
