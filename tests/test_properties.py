@@ -104,3 +104,18 @@ def test_daily_rain_equal_brute_force(spark, rows, partitions):
                    if cid in names and d is not None and "rain" in d)
     got = {(r.name, r.day): r.rainy_hours for r in rain.rainy_hours_daily(w, c).collect()}
     assert got == dict(want)
+
+
+@settings(**SETTINGS)
+@given(hot=st.integers(1, 5), copies=st.integers(0, 60), others=st.lists(st.integers(1, 9), max_size=40),
+       buckets=st.integers(1, 7), how=st.sampled_from(["inner", "left"]))
+def test_salted_join_equals_plain_join(spark, hot, copies, others, buckets, how):
+    from weatherlens.operators.joins import salted_join
+    keys = [hot] * copies + others
+    facts = spark.createDataFrame([(k, i) for i, k in enumerate(keys)] or [(0, -1)], "k long, v long")
+    dim = spark.createDataFrame([(k, f"n{k}") for k in range(1, 7)], "k long, name string")
+    plain = Counter(tuple(r) for r in facts.join(dim, "k", how).collect())
+    salted = Counter(tuple(r) for r in salted_join(facts, dim, "k", how, buckets=buckets,
+                                                   hot_share=0.05, sample_fraction=1.0)
+                     .select("k", "v", "name").collect())
+    assert salted == plain
