@@ -119,3 +119,11 @@ def test_salted_join_equals_plain_join(spark, hot, copies, others, buckets, how)
                                                    hot_share=0.05, sample_fraction=1.0)
                      .select("k", "v", "name").collect())
     assert salted == plain
+
+
+def test_hot_keys_finds_a_key_holding_a_third_of_rows(spark):
+    from weatherlens.operators.joins import hot_keys
+    # Made-up rows for the test: key 1 holds a third of 30,000 rows.
+    rows = spark.range(30000).selectExpr("CASE WHEN id % 3 = 0 THEN 1 ELSE 2 + id % 997 END AS k")
+    found = {r.k for r in hot_keys(rows, "k").collect()}
+    assert 1 in found and len(found) <= 100
