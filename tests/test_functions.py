@@ -162,3 +162,12 @@ def test_new_city_ids_are_dense_above_existing(spark):
     new = spark.range(1000).selectExpr("id AS response_id", "'Same' AS name")
     ids = sorted(r.city_id for r in number_new_cities(new, existing, ["response_id"], buckets=16).collect())
     assert ids == list(range(42, 1042))
+
+
+def test_shuffle_partition_sizing():
+    from weatherlens.session import shuffle_partitions_for
+    mb = 1024 * 1024
+    assert shuffle_partitions_for(0) == 1
+    assert shuffle_partitions_for(128 * mb) == 1
+    assert shuffle_partitions_for(128 * mb + 1) == 2
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 819200

@@ -36,16 +36,27 @@ DEFAULT_CONF = {
 }
 
 
+def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> int:
+    """Partitions that keep each shuffle partition near ``partition_bytes``."""
+    return max(1, -(-int(shuffle_bytes) // int(partition_bytes)))
+
+
 def build_session(master: str | None = None, app_name: str = "weatherlens",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or fetch) a session with the settings the jobs expect."""
+    """Create (or fetch) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` is the partition count of the largest shuffle
+    (see ``shuffle_partitions_for``); it becomes adaptive execution's
+    initial count, and smaller stages are coalesced from it at run time.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
