@@ -174,3 +174,19 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     out = joined.schema["row"].dataType.simpleString()
     return (joined.mapInArrow(_keep_words, f"row {out}, n_words long, n_removed long, kept_text string")
             .select("row.*", *added))
+
+
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    width: int = WIDTH) -> DataFrame:
+    """``docs`` with repeated passages cut from their texts.
+
+    Texts without a repeat keep their own white space. Documents of which
+    nothing is left go. A column ``n_chars`` follows the new text.
+    """
+    cut = F.col("n_removed") > 0
+    out = (drop_repeated_passages(docs, id_column, text_column, width)
+           .where(~cut | (F.col("kept_text") != ""))
+           .withColumn(text_column, F.when(cut, F.col("kept_text")).otherwise(F.col(text_column))))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.when(cut, F.length(text_column).cast("long")).otherwise(F.col("n_chars")))
+    return out.select(docs.columns)
