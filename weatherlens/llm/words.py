@@ -43,13 +43,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20,
+           most_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose texts have about ``most_bytes``; a longer text stands alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends, at = np.cumsum(sizes, dtype=np.int64), 0
     while at < len(sizes):
         before = ends[at - 1] if at else 0
-        stop = max(at + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        stop = max(at + 1, min(at + most_rows, int(np.searchsorted(ends, before + most_bytes, side="right"))))
         yield batch.slice(at, stop - at)
         at = stop
 
