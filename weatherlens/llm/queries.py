@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlens.llm import repeated_passages
+from weatherlens.llm import language_id, near_vectors, repeated_passages, shingle_join, top_products
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +21,27 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     kept = repeated_passages.drop_repeated_passages(docs)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles overlap by four fifths or more."""
+    return shingle_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of 0.98 or more."""
+    return near_vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector."""
+    return top_products.top_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    net = language_id.fit(docs.where(~held_out).withColumnRenamed("doc_id", "id"))
+    found = language_id.identify(docs.select("doc_id", "text"), net)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
