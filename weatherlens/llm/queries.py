@@ -6,10 +6,24 @@ Vocabulary files are looked for in the folder named by ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherlens.llm import language_id, near_vectors, repeated_passages, shingle_join, top_products
+from weatherlens.llm import (
+    language_id,
+    near_vectors,
+    packing,
+    personal_data,
+    repeated_passages,
+    secret_scan,
+    shingle_join,
+    top_products,
+    training_order,
+    trie_bpe,
+)
+from weatherlens.session import scratch_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +59,53 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     net = language_id.fit(docs.where(~held_out).withColumnRenamed("doc_id", "id"))
     found = language_id.identify(docs.select("doc_id", "text"), net)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def training_order_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as shuffled token sequences in shard files; one row for each sequence."""
+    folder = scratch_dir(spark, "shards")
+    return training_order.write_training_order(
+        _table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), folder, key=20240131)
+
+
+def word_tokens_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document's word-end BPE ids and of the text decoded from them."""
+    path = _vocabulary("word_bpe_49k.json")
+    both = trie_bpe.decode(trie_bpe.encode(_table(spark, tables_dir, "documents"), path), path)
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    return packing.pack(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, access keys and other secrets of each document."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+    count = [F.size(F.filter("found", lambda s, k=k: s["number"] == k)).cast("long").alias(f"n_{r.kind}")
+             for k, r in enumerate(secret_scan.BASE_RULES)]
+    base = F.filter("found", lambda s: s["number"] < len(secret_scan.BASE_RULES))
+    return found.select("doc_id", *count, F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
+                        secret_scan.span_list(F.col("found")).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, card and phone numbers and other personal data of each document."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    kinds, fixed = F.array(*map(F.lit, personal_data.KINDS)), len(personal_data.KINDS) - 1
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    count = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+             for k, name in enumerate(personal_data.KINDS[:fixed])]
+    base = F.filter("found", lambda s: s["kind"] < fixed)
+    return found.select("doc_id", *count, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
