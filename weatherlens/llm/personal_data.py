@@ -187,7 +187,7 @@ def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -
     start = F.pmod("draw", F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
     some = (rows.where(F.col("text").isNotNull() & (F.pmod("draw", F.lit(every)) == 0))
             .select(F.col("text").substr(start.cast("int"), F.lit(EXCERPT)).alias("text"),
-                    (F.pmod(F.floor(F.col("draw") / every), F.lit(2)) == 0).alias("half")))
+                    (F.pmod(F.xxhash64("draw"), F.lit(2)) == 0).alias("half")))
     found = some.mapInArrow(_examples, "features array<double>, truth boolean, half boolean").toPandas()
     if found.empty:
         return Trees()
