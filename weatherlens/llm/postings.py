@@ -2,8 +2,8 @@
 
 A task turns its rows into one block for each hash range ("bucket"). Within
 a block entries are sorted by hash, and hashes are kept as differences in
-byte planes, so the shuffle moves about nine bytes an entry instead of a
-row. Blocks of one bucket meet in one task; the number of buckets follows
+byte planes and compressed, so the shuffle moves about eight bytes an entry
+instead of a row. Blocks of one bucket meet in one task; the number of buckets follows
 the number of entries, so a bucket stays small at every input size.
 """
 
@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Entries that one bucket is planned to hold, and entries that a task gathers before it writes blocks.
-BUCKET_ENTRIES, CHUNK_ENTRIES = 2_000_000, 2_000_000
+BUCKET_ENTRIES, CHUNK_ENTRIES = 1_500_000, 1_000_000
+_CODEC = "zstd"
 #: Rows that a block can tell apart.
 MOST_ROWS = 1 << 16
 
@@ -60,11 +62,12 @@ def blocks(hashes: np.ndarray, rows: np.ndarray, places: np.ndarray, buckets: in
         h = hashes[part]
         steps = np.diff(h, prepend=np.uint64(0))
         payload = _planes(steps) + _planes(local.astype(np.uint16)) + _planes(places[part].astype(np.uint32))
-        yield int(k), len(h), payload, used
+        yield int(k), len(h), pa.compress(payload, codec=_CODEC, asbytes=True), used
 
 
 def entries(payload: bytes, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, row numbers and places of a packed block."""
+    payload = pa.decompress(payload, 14 * count, codec=_CODEC, asbytes=True)
     a, b = 8 * count, 10 * count
     return (np.cumsum(_values(payload[:a], np.uint64, count), dtype=np.uint64),
             _values(payload[a:b], np.uint16, count).astype(np.int64),

@@ -3,9 +3,10 @@
 A text's set holds the hashes of its distinct runs of ``WIDTH`` words. Two
 texts link when 100 * intersection >= ``PERCENT`` * union. If they do, then
 under *any* fixed order of all shingles their prefixes (the first
-``n - ceil(n * PERCENT / 100) + 1`` shingles) share a shingle. The join uses
-two orders, each with frequent shingles last and the rest shuffled by its
-own hash, and verifies only pairs that share a prefix shingle under both.
+``n - ceil(n * PERCENT / 100) + k`` shingles) share at least ``k`` shingles.
+The join uses two orders, each with frequent shingles last and the rest
+shuffled by its own hash, and verifies only pairs that share enough prefix
+shingles under both. ``k`` is one and a twentieth of the set.
 
 Steps:
 
@@ -43,14 +44,15 @@ from weatherlens.llm.words import mix, slices, window_hashes, word_hashes
 WIDTH, PERCENT = 5, 80
 #: Hashed counters of shingles, and prefix shingles used for the first links.
 COUNTERS, FIRST_LINKS = 1 << 17, 8
-#: Partners that one block compares with one text, and texts that one block compares with a large group.
+#: Partners that one block compares with one text.
 MOST_COMPARED = 4096
 _TOKEN_BITS, _KEY_BYTES, _SET_BYTES = 52, 6, 7
 _MASK = np.uint64((1 << _TOKEN_BITS) - 1)
 _MOST_ROWS = 1 << (64 - _TOKEN_BITS)
 _SALTS = (0x51ED270B, 0x2545F491)
-_PROFILE = "id long, n long, low long, high long, a binary, b binary"
-_BLOCK = "bucket long, entries long, payload binary, ids binary, sizes binary, groups binary"
+_PROFILE = "id long, n long, low long, high long, first binary, a binary, b binary"
+_PARTNER = np.dtype([("id", "<i8"), ("shared", "<i4"), ("needed", "<i4")])
+_BLOCK = "bucket long, entries long, payload binary, ids binary, sizes binary, groups binary, weights binary"
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +102,11 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     return np.clip(np.ceil(np.log2(np.maximum(counts - usual, 1) / noise)), 0, 7).astype(np.uint8)
 
 
+def needed(n: np.ndarray) -> np.ndarray:
+    """Prefix shingles that a text of ``n`` shingles must share with a similar text of that size or more."""
+    return 1 + n // 20
+
+
 def _prefixes(tokens: np.ndarray, first: np.ndarray, levels: np.ndarray, salt: int) -> list[bytes]:
     """The packed prefix of each text under one order: by level, then by a salted hash."""
     sizes = np.diff(first)
@@ -109,7 +116,7 @@ def _prefixes(tokens: np.ndarray, first: np.ndarray, levels: np.ndarray, salt: i
     keys = (text << np.uint64(_TOKEN_BITS)) | (level << bits) | (mix(tokens + np.uint64(salt)) >> (np.uint64(64) - bits))
     keys.sort()
     packed = (keys & _MASK).view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
-    lengths = sizes - -(-sizes * PERCENT // 100) + 1
+    lengths = np.minimum(sizes, sizes - -(-sizes * PERCENT // 100) + needed(sizes))
     return [packed[a:a + k].tobytes() if n else b"" for a, k, n in zip(first[:-1], lengths, sizes)]
 
 
@@ -128,17 +135,18 @@ def _profiles(levels: np.ndarray):
                 total = np.zeros(len(tokens) + 1, np.uint64)
                 np.cumsum(mix(tokens * np.uint64(salt | 1)), out=total[1:])
                 sums.append((total[first[1:]] - total[first[:-1]]).view(np.int64))
+            a, b = (_prefixes(tokens, first, levels, salt) for salt in _SALTS)
+            start = [x[:FIRST_LINKS * _KEY_BYTES] for x in a]
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), pa.array(np.diff(first)), *map(pa.array, sums),
-                 *(pa.array(_prefixes(tokens, first, levels, salt), pa.binary()) for salt in _SALTS)],
-                ["id", "n", "low", "high", "a", "b"])
+                 *(pa.array(x, pa.binary()) for x in (start, a, b))], ["id", "n", "low", "high", "first", "a", "b"])
 
     return run
 
 
 def _first_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = [_keys(x[:FIRST_LINKS * _KEY_BYTES]).view(np.int64) for x in batch.column("a").to_pylist()]
+        keys = [_keys(x).view(np.int64) for x in batch.column("first").to_pylist()]
         row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(keys)), batch.column("id").take(pa.array(row)),
@@ -158,11 +166,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _first_pairs(profiles: DataFrame) -> DataFrame:
-    """Neighbours by size among the texts that share one of their first prefix shingles."""
-    rows = profiles.select("id", "n", "a").mapInArrow(_first_keys, "key long, id long, n long")
+    """Texts that are neighbours by size among those with one of their first shingles, for two such shingles."""
+    rows = profiles.select("id", "n", "first").mapInArrow(_first_keys, "key long, id long, n long")
     shared = rows.repartitionByRange("key", "n", "id").sortWithinPartitions("key", "n", "id")
-    pairs = shared.mapInArrow(_neighbours, "x long, y long, others binary").dropDuplicates(["x", "y"])
-    return pairs.select("x", F.col("y").alias("leader"), "others")
+    pairs = shared.mapInArrow(_neighbours, "x long, y long, others binary").groupBy("x", "y").agg(
+        F.first("others").alias("others"), F.count("*").alias("times"))
+    return pairs.where("times > 1").select("x", F.col("y").alias("leader"), "others")
 
 
 def _prefix_blocks(column: str, buckets: int):
@@ -170,17 +179,17 @@ def _prefix_blocks(column: str, buckets: int):
         hashes = mix(np.concatenate(keys))
         row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
         order = postings.hash_order(hashes)
-        table = np.array(rows, np.int64).reshape(-1, 3)
+        table = np.array(rows, np.int64).reshape(-1, 4)
         for k, n, data, used in postings.blocks(hashes[order], row[order], np.zeros(len(row), np.int64), buckets):
             part = table[used]
             yield pa.RecordBatch.from_pylist([{"bucket": k, "entries": n, "payload": data,
                                                "ids": part[:, 0].tobytes(), "sizes": part[:, 1].tobytes(),
-                                               "groups": part[:, 2].tobytes()}])
+                                               "groups": part[:, 2].tobytes(), "weights": part[:, 3].tobytes()}])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, rows, entries = [], [], 0
         for batch in batches:
-            for data, *row in zip(*(batch.column(c).to_pylist() for c in (column, "id", "n", "group"))):
+            for data, *row in zip(*(batch.column(c).to_pylist() for c in (column, "id", "n", "group", "weight"))):
                 keys.append(_keys(data))
                 rows.append(row)
                 entries += len(keys[-1])
@@ -194,58 +203,72 @@ def _prefix_blocks(column: str, buckets: int):
 
 
 def _candidates(table: pa.Table) -> pa.Table:
-    """For texts of one bucket: those in other groups that share a key and may link by size.
+    """For texts of one bucket: those in other groups that share keys and may link by size.
 
-    A pair within the largest group of a run is skipped, and each other pair is listed once.
+    Of a pair, the text in the smaller group lists the other one, so a text
+    outside a large group lists its members and not the reverse.
     """
     parts = []
     for row in table.to_pylist():
         hashes, local, _ = postings.entries(row["payload"], row["entries"])
-        parts.append((hashes, *(np.frombuffer(row[c], np.int64)[local] for c in ("ids", "sizes", "groups"))))
-    key, ids, sizes, groups = (np.concatenate(x) for x in zip(*parts))
+        parts.append((hashes, *(np.frombuffer(row[c], np.int64)[local] for c in ("ids", "sizes", "groups", "weights"))))
+    key, ids, sizes, groups, weights = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(key)
     same = key[order][1:] == key[order][:-1]
     order = order[np.append(False, same) | np.append(same, False)]
     order = order[np.lexsort((ids[order], sizes[order], key[order]))]
-    key, ids, sizes, groups = key[order], ids[order], sizes[order], groups[order]
+    key, ids, sizes, groups, weights = key[order], ids[order], sizes[order], groups[order], weights[order]
     heads = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-    found: dict[int, tuple[int, list]] = {}
+    listed: dict[int, list] = {}
     for a, b in zip(heads.tolist(), np.append(heads[1:], len(key)).tolist()):
         g = groups[a:b]
         if (g == g[0]).all():
             continue
-        names, number, counts = np.unique(g, return_inverse=True, return_counts=True)
-        main = number == counts.argmax()
-        n, i = sizes[a:b], ids[a:b]
-        outside = np.flatnonzero(~main)
-        low = np.searchsorted(n, -(-n[outside] * PERCENT // 100))
-        high = np.searchsorted(n, n[outside] * 100 // PERCENT, side="right")
-        spread = -(-len(outside) // MOST_COMPARED)
-        for k, x, y in zip(outside.tolist(), low.tolist(), high.tolist()):
-            other = np.arange(x, y)
-            other = i[x:y][(number[x:y] != number[k]) & (main[x:y] | (other > k))]
-            if len(other):
-                leader = int(names[counts.argmax()]) + (int(i[k]) % spread << 40)
-                found.setdefault(int(i[k]), (leader, []))[1].append(other)
-    return pa.table({"x": pa.array(found.keys(), pa.int64()),
-                     "leader": pa.array([v[0] for v in found.values()], pa.int64()),
-                     "others": pa.array([np.unique(np.concatenate(v[1])).tobytes() for v in found.values()], pa.binary())})
+        n, i, w = sizes[a:b], ids[a:b], weights[a:b]
+        low = np.searchsorted(n, -(-n * PERCENT // 100)).tolist()
+        high = np.searchsorted(n, n * 100 // PERCENT, side="right").tolist()
+        for k in np.flatnonzero((w < w.max()) | (g != g[w.argmax()])).tolist():
+            if high[k] - low[k] > 1:
+                part = slice(low[k], high[k])
+                later = (w[part] > w[k]) | (w[part] == w[k]) & (i[part] > i[k])
+                other = np.flatnonzero(later & (g[part] != g[k]))
+                if len(other):
+                    listed.setdefault(a + k, []).append(other + a + low[k])
+    found: dict[int, list] = {}
+    for row, other in listed.items():
+        found.setdefault(int(ids[row]), []).append((row, np.concatenate(other)))
+    out = []
+    for x, runs in found.items():
+        other = np.concatenate([o for _, o in runs])
+        names, at, times = np.unique(ids[other], return_index=True, return_counts=True)
+        partners = np.empty(len(names), _PARTNER)
+        partners["id"], partners["shared"] = names, times
+        partners["needed"] = np.minimum(needed(sizes[other[at]]), needed(sizes[runs[0][0]]))
+        out.append((x, int(groups[other[weights[other].argmax()]]), partners.tobytes()))
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else ([], [], []), (pa.int64(), pa.int64(), pa.binary()))],
+                    names=["x", "leader", "others"])
 
 
 def _prefix_partners(rows: DataFrame, column: str, buckets: int) -> DataFrame:
-    return (rows.select("id", "n", "group", column).mapInArrow(_prefix_blocks(column, buckets), _BLOCK)
+    return (rows.select("id", "n", "group", "weight", column).mapInArrow(_prefix_blocks(column, buckets), _BLOCK)
             .groupBy("bucket").applyInArrow(_candidates, "x long, leader long, others binary"))
 
 
+def _enough(parts: list[bytes]) -> np.ndarray:
+    """Partners that share enough prefix shingles, over all buckets of one order."""
+    found = np.frombuffer(b"".join(parts), _PARTNER)
+    names, at, number = np.unique(found["id"], return_index=True, return_inverse=True)
+    return names[np.bincount(number, found["shared"], len(names)) >= found["needed"][at]]
+
+
 def _in_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partners found under both orders, whichever text of a pair lists the other."""
+    """Partners that pass the filters of both orders."""
     for batch in batches:
         rows = []
         for x, leader, a, b in zip(*(batch.column(c).to_pylist() for c in ("x", "leader", "a", "b"))):
-            a, b = (np.unique(np.frombuffer(b"".join(v), np.int64)) for v in (a, b))
-            both = np.intersect1d(a, b, assume_unique=True)
-            if len(both):
-                rows.append((x, leader, both.tobytes()))
+            if a and b and len(both := np.intersect1d(_enough(a), _enough(b), assume_unique=True)):
+                spread = -(-len(both) // MOST_COMPARED)
+                rows.append((x, leader + (x % spread << 40), both.tobytes()))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
             zip(*rows) if rows else ([], [], []), (pa.int64(), pa.int64(), pa.binary()))], ["x", "leader", "others"])
 
@@ -359,18 +382,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     profiles = stored(rows.mapInArrow(_profiles(levels), _PROFILE), "profiles")
     with_set = profiles.where("n > 0 and id is not null")
     classes = stored(with_set.groupBy("n", "low", "high").agg(F.min("id").alias("least")), "classes")
-    chosen = with_set.join(classes.select(F.col("least").alias("id"), "n", "low", "high"), ["id", "n", "low", "high"])
-    chosen = stored(chosen.select("id", "n", "a", "b"), "representatives")
+    alone = classes.select(F.col("least").alias("id"), F.col("least").alias("group"), "n", "low", "high")
     texts = rows.where("id is not null")
-
-    shingles = chosen.agg(F.sum("n")).first()[0] or 0
+    shingles = classes.agg(F.sum("n")).first()[0] or 0
     blocks = postings.buckets_for(shingles)
-    alone = chosen.select("id", F.col("id").alias("group")).distinct()
-    links = stored(similar_pairs(texts, _first_pairs(chosen), alone, blocks), "links")
+
+    first = with_set.select("id", "n", "low", "high", "first").join(alone, ["id", "n", "low", "high"])
+    links = stored(similar_pairs(texts, _first_pairs(first), alone.select("id", "group"), blocks), "links")
     groups = alone.join(components(links).withColumnRenamed("node", "id"), "id", "left")
-    groups = stored(groups.select("id", F.coalesce("component", "group").alias("group")), "groups")
-    partners = _prefix_filters(chosen.join(groups, "id"), postings.buckets_for(shingles * (100 - PERCENT) // 100))
-    more = stored(similar_pairs(texts, partners, groups, blocks), "links")
+    groups = stored(groups.withColumn("group", F.coalesce("component", "group")).drop("component"), "groups")
+    weighted = groups.join(groups.groupBy("group").agg(F.count("*").alias("weight")), "group")
+    chosen = with_set.drop("first").join(weighted, ["id", "n", "low", "high"])
+    partners = _prefix_filters(chosen, postings.buckets_for(shingles // 4))
+    more = stored(similar_pairs(texts, partners, groups.select("id", "group"), blocks), "links")
     groups = components(links.unionByName(more))
 
     return (profiles.join(classes, ["n", "low", "high"], "left")

@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
-SLICE = 1 << 20
+#: Bytes that one prefix sum covers; keeps its tables of powers small.
+SLICE = (1 << 18) - 2
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _EXACT = np.arange(1, 257, dtype=np.uint64)
@@ -43,7 +44,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20,
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20,
            most_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose texts have about ``most_bytes``; a longer text stands alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
