@@ -29,7 +29,8 @@ from weatherlens.llm.words import slices, window_hashes, word_hashes
 
 WIDTH = 20
 _BLOCK = "bucket long, entries long, payload binary, ids binary, versions binary"
-_INTERVAL = "id long, version long, begin int, end int"
+#: An interval of words as one number: its begin in the upper half, its end in the lower.
+_INTERVAL = "id long, version long, span long"
 _LAST_ID = 2**63 - 1
 
 
@@ -98,7 +99,7 @@ def _repeats(width: int):
     """All intervals of one bucket whose windows occur earlier."""
 
     def run(table: pa.Table) -> pa.Table:
-        parts, known = [], []
+        parts, known, docs, n_docs = [], [], [], 0
         for row in table.to_pylist():
             ids, versions = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["versions"], np.int64)
             if row["entries"] < 0:
@@ -106,7 +107,9 @@ def _repeats(width: int):
                 known.append((ids, versions, a, b))
             else:
                 hashes, rows, starts = postings.entries(row["payload"], row["entries"])
-                parts.append((hashes, ids[rows], versions[rows], starts))
+                parts.append((hashes, (rows + n_docs).astype(np.int32), starts.astype(np.int32)))
+                docs.append((ids, versions))
+                n_docs += len(ids)
         if parts:
             hashes = np.concatenate([p[0] for p in parts])
             order = np.argsort(hashes)
@@ -115,7 +118,9 @@ def _repeats(width: int):
             shared[1:] |= same
             shared[:-1] |= same
             picked = order[shared]
-            h, i, v, s = (np.concatenate([p[k] for p in parts])[picked] for k in range(4))
+            h, r, s = (np.concatenate([p[k] for p in parts])[picked] for k in range(3))
+            i, v = (np.concatenate(x)[r] for x in zip(*docs))
+            s = s.astype(np.int64)
             order = np.lexsort((v, s, i, h))
             h, i, v, s = h[order], i[order], v[order], s[order]
             head = np.ones(len(h), bool)
@@ -124,29 +129,37 @@ def _repeats(width: int):
             late = (i != i[lead]) | (s != s[lead])
             known.append((i[late], v[late], s[late], s[late] + width))
         columns = [np.concatenate(x) for x in zip(*known)] if known else [np.zeros(0, np.int64)] * 4
-        return pa.table({"id": columns[0], "version": columns[1],
-                         "begin": columns[2].astype(np.int32), "end": columns[3].astype(np.int32)})
+        return pa.table({"id": columns[0], "version": columns[1], "span": columns[2] << 32 | columns[3]})
 
     return run
 
 
-def _keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in slices(whole, "text"):
-            kept, n_words, n_removed = [], [], []
-            for text, begins, ends in zip(*(batch.column(c).to_pylist() for c in ("text", "begins", "ends"))):
-                words = (text or "").encode().split()
-                n_words.append(len(words))
-                if begins:
-                    steps = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(steps, begins, 1)
-                    np.add.at(steps, ends, -1)
-                    words = [w for w, covered in zip(words, np.cumsum(steps)[:-1].tolist()) if not covered]
-                n_removed.append(n_words[-1] - len(words))
-                kept.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-                 pa.array(kept, pa.string())], ["row", "n_words", "n_removed", "kept_text"])
+def _kept(text: str | None, spans: list[int] | None) -> tuple[int, int, str]:
+    """Number of words, number removed, and the words left."""
+    words = (text or "").encode().split()
+    left = words
+    if spans:
+        begins, ends = np.divmod(np.array(spans), 1 << 32)
+        steps = np.zeros(len(words) + 1, np.int64)
+        np.add.at(steps, begins, 1)
+        np.add.at(steps, ends, -1)
+        left = [w for w, covered in zip(words, np.cumsum(steps)[:-1].tolist()) if not covered]
+    return len(words), len(words) - len(left), b" ".join(left).decode()
+
+
+def _keep_words(text_column: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("row").field(text_column)
+            whole = pa.RecordBatch.from_arrays([texts, *batch.columns], ["text", *batch.schema.names])
+            for part in slices(whole, "text"):
+                n_words, n_removed, kept = zip(*map(_kept, *(
+                    part.column(c).to_pylist() for c in ("text", "spans"))))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
+                     pa.array(kept, pa.string())], ["row", "n_words", "n_removed", "kept_text"])
+
+    return run
 
 
 def repeated_intervals(keyed: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -167,12 +180,12 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     rest = [c for c in docs.columns if c not in added]
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"),
                         F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"),
-                        F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"))
+                        F.hash(text_column).cast("long").alias("version"), F.col(text_column).alias("text"))
     spans = (repeated_intervals(keyed, width).groupBy("id", "version")
-             .agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")))
-    joined = keyed.join(spans, ["id", "version"], "left").select("row", "text", "begins", "ends")
+             .agg(F.collect_list("span").alias("spans")))
+    joined = keyed.join(spans, ["id", "version"], "left").select("row", "spans")
     out = joined.schema["row"].dataType.simpleString()
-    return (joined.mapInArrow(_keep_words, f"row {out}, n_words long, n_removed long, kept_text string")
+    return (joined.mapInArrow(_keep_words(text_column), f"row {out}, n_words long, n_removed long, kept_text string")
             .select("row.*", *added))
 
 
