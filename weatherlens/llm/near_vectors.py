@@ -133,7 +133,7 @@ def _member_blocks(buckets: int):
 
 
 def _compare(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, filters: list[np.ndarray],
-             side: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+             side: np.ndarray, shared_filter: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Weight of the links of each member of a cell that count here, and the smallest id its links lead to."""
     norm = np.linalg.norm(vectors, axis=1)
     linked = vectors @ vectors.T >= threshold * norm[:, None] * norm
@@ -143,7 +143,7 @@ def _compare(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, filters:
     names, number = np.unique(np.concatenate(filters), return_inverse=True)
     shared = np.zeros((len(ids), len(names)), np.float32)
     shared[np.repeat(np.arange(len(ids)), [len(x) for x in filters]), number] = 1
-    here = int(np.flatnonzero(shared.all(axis=0))[0])  # pairs of a cell share at least this filter
+    here = int(np.searchsorted(names, shared_filter))
     first = ~(shared[:, :here] @ shared[:, :here].T > 0)
     root, before = ids, None
     while before is None or (root != before).any():
@@ -172,7 +172,7 @@ def _links(threshold: float):
             if b - a > 1:
                 own = r[a:b]
                 weight, root = _compare(ids[own], copies[own], np.stack(vectors[own]).astype(float),
-                                        list(filters[own]), s[a:b], threshold)
+                                        list(filters[own]), s[a:b] & 3, int(s[a]) >> 2, threshold)
                 some = (weight > 0) | (root != ids[own])
                 out.append((ids[own][some], weight[some], root[some]))
         return pa.table(dict(zip(("id", "links", "root"), (np.concatenate(x) for x in zip(*out)))))
@@ -181,7 +181,10 @@ def _links(threshold: float):
 
 
 def _cells(assigned: DataFrame) -> DataFrame:
-    """For each vector the comparisons it takes part in: one a filter, more where a cap is cut into parts."""
+    """For each vector the comparisons it takes part in: one a filter, more where a cap is cut into parts.
+
+    ``side`` holds the filter and, in its last two bits, which of two different parts the vector is in.
+    """
     caps = assigned.select("id", "label", F.size("vector").alias("size"), F.explode("filters").alias("filter"))
     large = (caps.groupBy("label", "size", "filter").agg(F.ceil(F.count("*") / PART).alias("parts"))
              .where("parts > 1"))
@@ -190,7 +193,8 @@ def _cells(assigned: DataFrame) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))))
     key = F.xxhash64("label", "size", "filter", F.least("own", "other"), F.greatest("own", "other"))
     side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    return dealt.groupBy("id").agg(F.collect_list(F.struct(key.alias("key"), side.cast("long").alias("side"))).alias("cells"))
+    place = F.col("filter") * 4 + side
+    return dealt.groupBy("id").agg(F.collect_list(F.struct(key.alias("key"), place.alias("side"))).alias("cells"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -203,7 +207,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     classes = stored(rows.where(sound).groupBy("label", "vector")
                      .agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
     most = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    directions = max(2, int(np.ceil((most * FILTERS / CAP) ** (1 / BLOCKS))))
+    directions = min(1000, max(2, int(np.ceil((most * FILTERS / CAP) ** (1 / BLOCKS)))))  # filters fit 30 bits
     schema = T.StructType([*classes.schema.fields, T.StructField("filters", T.ArrayType(T.LongType()))])
     assigned = stored(classes.mapInArrow(_assign(directions), schema), "caps")
     buckets = max(1, -(-assigned.count() * FILTERS // 200_000))
