@@ -48,7 +48,7 @@ def with_cities(readings: DataFrame, cities: DataFrame, how: str = "inner",
         raise ValueError("how must be 'inner' or 'left'")
     cols = columns or CITY_COLUMNS
     dim = cities.select("city_id", *cols)
-    if dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if dim.count() <= max_broadcast_rows:
         return readings.join(F.broadcast(dim), "city_id", how)
     return salted_join(readings, dim, "city_id", how, salt_buckets)
 
@@ -102,7 +102,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     checkpoint_root(df.sparkSession)
     stored = df.checkpoint(eager=True)
-    rows = stored.limit(max_rows + 1).count()
+    rows = stored.count()
     return F.broadcast(stored) if rows <= max_rows else stored
 
 
@@ -115,7 +115,7 @@ def lookup_join(facts: DataFrame, side: DataFrame, key: str | list[str], how: st
     """
     checkpoint_root(side.sparkSession)
     stored = side.checkpoint(eager=True)
-    if stored.limit(max_rows + 1).count() <= max_rows:
+    if stored.count() <= max_rows:
         return facts.join(F.broadcast(stored), key, how)
     return salted_join(facts, stored, key, how)
 
