@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from weatherlens.plans import backfill, ingest
 from weatherlens.sources import snapshot
 from weatherlens.sources.tables import (
-    append_observations, read_cities, read_weather, table_file,
+    append_cities, append_observations, partition_weather, read_cities, read_weather, table_file,
 )
 
 GOOD = '{"dt":%d,"main":{"temp":%s},"weather":[{"description":"%s"}]}'
@@ -63,8 +63,8 @@ def test_ingest_partitions_by_date_and_load(spark, workdir):
     table = os.path.join(workdir, "weather")
     ingest.ingest_batch(_weather_responses(spark), table, os.path.join(workdir, "q"), "load-a")
     folders = sorted(os.listdir(table))
-    assert "obs_date=2024-01-25" in folders
-    assert os.listdir(os.path.join(table, "obs_date=2024-01-25")) == ["load_id=load-a"]
+    assert "load_id=load-a" in folders
+    assert "obs_date=2024-01-25" in os.listdir(os.path.join(table, "load_id=load-a"))
 
 
 def test_load_cities_numbers_above_existing(spark, workdir):
@@ -93,6 +93,46 @@ def test_load_cities_numbers_above_existing(spark, workdir):
     ingest.load_cities(responses, cities_path, os.path.join(workdir, "q"), batch_id="b2")
     after = read_cities(spark, cities_path).collect()
     assert len(after) == 14 and len({r.city_id for r in after}) == 14
+    # Readings refer to the ids of the first batch: running it once more keeps them.
+    late = ingest.load_cities(responses, cities_path, os.path.join(workdir, "q"), batch_id="b1").collect()
+    assert sorted(late) == sorted(out)
+    with pytest.raises(ValueError, match="other responses"):
+        ingest.load_cities(responses.where("response_id < 5"), cities_path, os.path.join(workdir, "q"),
+                           batch_id="b1")
+    assert sorted(read_cities(spark, cities_path).collect()) == sorted(after)
+
+
+def test_appends_never_hide_rows_at_the_root(spark, workdir, sf0001):
+    flat, table = os.path.join(workdir, "flat"), os.path.join(workdir, "table")
+    weather = read_weather(spark, table_file(sf0001, "weather"))
+    weather.write.parquet(flat)
+    with pytest.raises(ValueError, match="partition_weather"):
+        append_observations(weather.limit(1), flat, "more")
+    partition_weather(spark, flat, table)
+    append_observations(weather.limit(1), table, "more")
+    assert read_weather(spark, table).count() == weather.count() + 1
+
+
+def test_both_longitude_spellings_in_one_table(spark, workdir):
+    path = os.path.join(workdir, "cities")
+    for i, name in enumerate(("longtitude", "longitude")):
+        spark.createDataFrame([(i, "A", 1.0, 2.0 + i, "AA")],
+                              f"city_id long, name string, latitude double, {name} double, country string"
+                              ).write.mode("append").parquet(path)
+    assert sorted(r.longitude for r in read_cities(spark, path).collect()) == [2.0, 3.0]
+
+
+def test_restored_cities_take_new_batches_with_any_name(spark, workdir, sf0001):
+    root, restored = os.path.join(workdir, "snaps"), os.path.join(workdir, "restored")
+    flat = read_cities(spark, table_file(sf0001, "cities"))
+    snapshot.snapshot_tables(spark, {"cities": flat}, root, stamp="2024-01-25_1000")
+    snapshot.restore_snapshot(spark, root, restored)
+    cities = os.path.join(restored, "cities")
+    append_cities(flat.limit(1), cities, "007")
+    snapshot.snapshot_tables(spark, {"cities": read_cities(spark, cities, keep_batch=True)}, root,
+                             stamp="2024-01-25_1100")
+    kept = snapshot.read_snapshot(spark, root)["cities"]
+    assert dict(kept.groupBy("load_batch").count().collect()) == {"restored": 40, "007": 1}
 
 
 def _backfill_inputs(spark, workdir):
@@ -139,6 +179,31 @@ def test_backfill_rerun_replaces_its_own_load(spark, workdir):
     first = read_weather(spark, table).count()
     backfill.append_backfill(table, cities_path, as_of, seed=3, spark=spark)
     assert read_weather(spark, table).count() == first == 6 + 2 * 1009
+    # An earlier reading moves the estimates back; nothing of the first run may stay.
+    early = spark.createDataFrame([(1, _dt.datetime(2023, 11, 1), 1.0, "a")],
+                                  "city_id long, time timestamp_ntz, temperature double, description string")
+    append_observations(early, table, "early")
+    backfill.append_backfill(table, cities_path, as_of, seed=3, spark=spark)
+    assert read_weather(spark, table).count() == first + 1
+
+
+def test_long_descriptions_are_not_broadcast(spark, workdir, monkeypatch):
+    from tests.compare import assert_same_rows, rows_of_df
+    table, cities_path = _backfill_inputs(spark, workdir)
+    inputs = read_weather(spark, table), read_cities(spark, cities_path), _dt.date(2024, 1, 25)
+    expected = rows_of_df(backfill.backfill_estimates(*inputs, weeks=1))
+    monkeypatch.setattr(backfill, "BROADCAST_TEXT_BYTES", 1)
+    assert_same_rows(rows_of_df(backfill.backfill_estimates(*inputs, weeks=1)), expected)
+
+
+def test_each_landed_load_is_ingested_once(spark, workdir):
+    landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "weather")
+    quarantine = os.path.join(workdir, "q")
+    for hour in (1, 2):
+        _weather_responses(spark).withColumn("load_id", F.lit(f"202401250{hour}")).write.mode(
+            "append").partitionBy("load_id").parquet(landing)
+        assert ingest.ingest_landed(spark, landing, table, quarantine) == [f"202401250{hour}"]
+        assert read_weather(spark, table).count() == 3 * hour
 
 
 def test_backfill_draws_cover_their_ranges(spark, workdir):

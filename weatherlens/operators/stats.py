@@ -79,11 +79,13 @@ def combine_moments(partials: DataFrame, keys: list[str]) -> DataFrame:
     group_mean = F.when(total > 0, F.col("_s1") / total)
     # One part, or parts that all share one mean: no spread between parts.
     same = (F.col("_parts") <= 1) | (F.col("_lo") == F.col("_hi"))
+    equal = (F.col("max_t") == F.col("min_t")) & ~F.isnan("max_t")
     between = F.when(same, F.lit(0.0)).otherwise(
         F.greatest(F.col("_s2") - F.col("_s1") * F.col("_s1") / total, F.lit(0.0)))
     return merged.select(*keys, "readings", "n", "max_t", "min_t",
                          group_mean.alias("mean"),
-                         F.when(total > 0, F.col("_w") + between).alias("m2"))
+                         F.when(equal, F.lit(0.0))
+                         .when(total > 0, F.col("_w") + between).alias("m2"))
 
 
 def finish_moments(moments: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@
 
 Responses are written to the landing table once and read back before
 parsing: a lazy plan would call the services again on every action or
-task retry. Landing uses dynamic partition overwrite per load, so a rerun
-of the same load replaces its own responses.
+task retry. A load that has landed is not requested again: running it once
+more goes on from its stored responses.
 
 Entry point (the access key is read from the environment variable whose
 name is passed, never from a column or argument value)::
@@ -34,8 +34,8 @@ from weatherlens.sources.fetch import (
 )
 from weatherlens.sources.fs import path_exists
 from weatherlens.sources.tables import (
-    GEOCODE_RESPONSES_SCHEMA, WEATHER_RESPONSES_SCHEMA, conform, read_cities, read_place_queries,
-    write_partitioned,
+    GEOCODE_RESPONSES_SCHEMA, WEATHER_RESPONSES_SCHEMA, conform, read_cities,
+    read_geocode_responses, read_place_queries, read_weather_responses, write_partitioned,
 )
 
 
@@ -45,12 +45,24 @@ def _next_id(spark: SparkSession, landing_path: str) -> int:
     return spark.read.parquet(landing_path).agg(F.max("response_id")).first()[0] or 0
 
 
-def _land(landed: DataFrame, landing_path: str, load_id: str, schema) -> DataFrame:
-    spark = landed.sparkSession
-    start = _next_id(spark, landing_path)
-    rows = conform(with_response_ids(landed, start), schema)
+def _land(fetched: DataFrame, landing_path: str, load_id: str, schema) -> None:
+    """Call the service and store its responses, unless this load has landed before."""
+    spark = fetched.sparkSession
+    if path_exists(spark, f"{landing_path.rstrip('/')}/load_id={load_id}"):
+        return
+    rows = conform(with_response_ids(fetched, _next_id(spark, landing_path)), schema)
     write_partitioned(rows.withColumn("load_id", F.lit(load_id)), landing_path, ["load_id"])
-    return conform(spark.read.parquet(landing_path).where(F.col("load_id") == load_id), schema)
+
+
+def require_variable(spark: SparkSession, name: str, tasks: int) -> None:
+    """Stop with a clear error if an executor lacks an environment variable."""
+    def look(batches):
+        for batch in batches:
+            yield batch.assign(id=int(name in os.environ))
+
+    found = spark.range(0, tasks, 1, tasks).mapInPandas(look, "id long")
+    if found.agg(F.min("id")).first()[0] == 0:
+        raise ValueError(f"the environment variable {name} is not set on every executor")
 
 
 def collect_weather(spark: SparkSession, cities_table: str, landing_path: str,
@@ -59,7 +71,8 @@ def collect_weather(spark: SparkSession, cities_table: str, landing_path: str,
                     concurrency: int = 1, min_interval: float = 0.0, tz: str = "UTC") -> DataFrame:
     cities = read_cities(spark, cities_table)
     landed = fetch_observations(cities, transport, endpoint, partitions, concurrency, min_interval)
-    responses = _land(landed, landing_path, load_id, WEATHER_RESPONSES_SCHEMA)
+    _land(landed, landing_path, load_id, WEATHER_RESPONSES_SCHEMA)
+    responses = read_weather_responses(spark, landing_path, load_id)
     return ingest_batch(responses, weather_table, quarantine_path, load_id, tz)
 
 
@@ -69,7 +82,8 @@ def collect_cities(spark: SparkSession, places_table: str, landing_path: str,
                    concurrency: int = 1, min_interval: float = 0.0) -> DataFrame:
     places = read_place_queries(spark, places_table)
     landed = geocode_places(places, transport, endpoint, partitions, concurrency, min_interval)
-    responses = _land(landed, landing_path, batch_id, GEOCODE_RESPONSES_SCHEMA)
+    _land(landed, landing_path, batch_id, GEOCODE_RESPONSES_SCHEMA)
+    responses = read_geocode_responses(spark, landing_path, batch_id)
     return load_cities(responses, cities_table, quarantine_path, batch_id)
 
 
@@ -93,6 +107,7 @@ def _main(argv: list[str] | None = None) -> None:
     key_env = args.key_env
     transport = HttpTransport(lambda: os.environ[key_env])
     spark = build_session()
+    require_variable(spark, key_env, args.partitions)
     load = args.load_id or hourly_load_id()
     if args.job == "weather":
         collect_weather(spark, args.cities, args.landing, args.weather, args.quarantine, transport,

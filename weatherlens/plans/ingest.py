@@ -14,7 +14,7 @@ retry never reaches the services again (responses were landed before).
 Run as scheduled entry points::
 
     python -m weatherlens.plans.ingest weather --responses R --weather W \
-        --quarantine Q [--load-id hourly-2024012513] [--tz UTC]
+        --quarantine Q [--load-id one-load] [--tz UTC]
     python -m weatherlens.plans.ingest cities --responses R --cities C \
         --quarantine Q [--batch-id geocode-2024-01]
 """
@@ -24,11 +24,12 @@ from __future__ import annotations
 import argparse
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlens.operators.payloads import READING_COLUMNS, classify_geocodes, classify_weather
 from weatherlens.session import build_session, checkpoint_root
+from weatherlens.sources.fs import HadoopFs
 from weatherlens.sources.tables import (
     CITIES_SCHEMA, CITY_BATCH_COLUMN, append_cities, append_observations, conform,
     load_completed, mark_load_completed, number_new_cities, read_cities,
@@ -44,15 +45,22 @@ def hourly_load_id(now: _dt.datetime | None = None) -> str:
     return "hourly-" + now.strftime("%Y%m%d%H")
 
 
+def stored_load(spark: SparkSession, weather_table: str, load_id: str) -> DataFrame:
+    """The readings that one finished load added to the weather table."""
+    stored = read_weather(spark, weather_table)
+    # A table whose loads all came without readings has no partitions yet.
+    own = F.col("load_id") == load_id if "load_id" in stored.columns else F.lit(False)
+    return stored.where(own).select(*READING_COLUMNS)
+
+
 def ingest_batch(responses: DataFrame, weather_table: str, quarantine_path: str,
                  load_id: str, tz: str = "UTC",
                  loaded_at: _dt.datetime | None = None, replace: bool = False) -> DataFrame:
     """Append one load of readings; quarantine rejects; return the readings.
 
-    Readings land under ``obs_date=*/load_id=<load_id>`` of the weather table
-    and rejects under ``load_id=<load_id>`` of the quarantine table, both
-    with dynamic partition overwrite, and a marker records the finished
-    load. Replaying a finished load changes nothing and returns its stored
+    Readings land under ``load_id=<load_id>`` of the weather table and rejects
+    under the same name in the quarantine table, and a marker records the
+    finished load. Replaying a finished load changes nothing and returns its stored
     readings (so streams reading the table see no new files); an unfinished
     one, or any load with ``replace=True``, is written again and replaces
     exactly its own rows. Every other load stays untouched. ``loaded_at``
@@ -61,8 +69,7 @@ def ingest_batch(responses: DataFrame, weather_table: str, quarantine_path: str,
     """
     spark = responses.sparkSession
     if not replace and load_completed(spark, weather_table, load_id):
-        stored = read_weather(spark, weather_table)
-        return stored.where(F.col("load_id") == F.lit(load_id)).select(*READING_COLUMNS)
+        return stored_load(spark, weather_table, load_id)
     checkpoint_root(spark)
     classified = classify_weather(responses, tz).select(
         *QUARANTINE_COLUMNS[:4],
@@ -95,8 +102,9 @@ def load_cities(responses: DataFrame, cities_table: str, quarantine_path: str,
     The numbered rows are stored once (reliable checkpoint) so the ids
     appended to the dimension are exactly the ids returned. New rows land
     as batch ``batch_id`` of the city table and rejects under the same
-    batch in the quarantine table; rerunning a batch numbers above every
-    other batch and replaces its own rows, so nothing is added twice.
+    batch in the quarantine table. Readings refer to cities by id, so a
+    finished batch keeps its ids: running it again returns them and writes
+    nothing, and other responses under its name are an error.
     """
     spark = responses.sparkSession
     checkpoint_root(spark)
@@ -105,12 +113,20 @@ def load_cities(responses: DataFrame, cities_table: str, quarantine_path: str,
         *GEO_QUARANTINE_COLUMNS[:-1], "reason", "name", "latitude", "longitude", "country"
     ).checkpoint(eager=True)
     existing = read_cities(spark, cities_table, keep_batch=True)
-    if CITY_BATCH_COLUMN in existing.columns:
-        existing = existing.where(F.col(CITY_BATCH_COLUMN) != F.lit(batch))
+    own = existing.where(F.col(CITY_BATCH_COLUMN) == batch if CITY_BATCH_COLUMN in existing.columns
+                         else F.lit(False)).select(*CITIES_SCHEMA.names)
+    first_id = own.agg(F.min("city_id")).first()[0]
     accepted = staged.where(F.col("reason").isNull()).select(
         "response_id", "request_id", "name", "latitude", "longitude", "country")
-    numbered = number_new_cities(accepted, existing, ["response_id"]).select(
-        *NEW_CITY_COLUMNS).checkpoint(eager=True)
+    # The numbering follows the rows alone, so the same start gives the same ids.
+    numbered = number_new_cities(
+        accepted, existing, accepted.columns, above=None if first_id is None else first_id - 1
+    ).select(*NEW_CITY_COLUMNS).checkpoint(eager=True)
+    if first_id is not None:
+        again = conform(numbered, CITIES_SCHEMA)
+        if not (again.exceptAll(own).isEmpty() and own.exceptAll(again).isEmpty()):
+            raise ValueError(f"batch {batch!r} was loaded from other responses; use a new batch id")
+        return numbered
 
     rejects = staged.where(F.col("reason").isNotNull()).select(*GEO_QUARANTINE_COLUMNS)
     write_partitioned(rejects.withColumn("batch_id", F.lit(batch)), quarantine_path, ["batch_id"])
@@ -118,6 +134,17 @@ def load_cities(responses: DataFrame, cities_table: str, quarantine_path: str,
     return numbered
 
 
+def ingest_landed(spark: SparkSession, landing: str, weather_table: str, quarantine_path: str,
+                  tz: str = "UTC") -> list[str]:
+    """Ingest every landed load that is not in the weather table yet; return their names."""
+    landed = sorted(d.removeprefix("load_id=") for d in HadoopFs(spark, landing).subfolders()
+                    if d.startswith("load_id="))
+    fresh = [name for name in landed if not load_completed(spark, weather_table, name)]
+    for name in fresh:
+        ingest_batch(read_weather_responses(spark, landing, name), weather_table, quarantine_path, name, tz)
+    return fresh
+
+
 def _main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="weatherlens.plans.ingest")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -125,7 +152,8 @@ def _main(argv: list[str] | None = None) -> None:
     w.add_argument("--responses", required=True)
     w.add_argument("--weather", required=True)
     w.add_argument("--quarantine", required=True)
-    w.add_argument("--load-id", default=None)
+    w.add_argument("--load-id", help="name for all responses as one load; "
+                                     "without it, every landed load not ingested yet is taken")
     w.add_argument("--tz", default="UTC")
     c = sub.add_parser("cities", help="append new cities from landed geocoding responses")
     c.add_argument("--responses", required=True)
@@ -135,9 +163,13 @@ def _main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job == "weather":
-        responses = read_weather_responses(spark, args.responses)
-        ingest_batch(responses, args.weather, args.quarantine,
-                     args.load_id or hourly_load_id(), args.tz)
+        if args.load_id:
+            ingest_batch(read_weather_responses(spark, args.responses), args.weather, args.quarantine,
+                         args.load_id, args.tz)
+        elif HadoopFs(spark, args.responses).data_files():
+            parser.error("--responses is not divided into landed loads: name the load with --load-id")
+        else:
+            ingest_landed(spark, args.responses, args.weather, args.quarantine, args.tz)
     else:
         load_cities(read_geocode_responses(spark, args.responses), args.cities, args.quarantine,
                     args.batch_id)

@@ -35,6 +35,13 @@ class HadoopFs:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.root) if s.isDirectory()]
 
+    def data_files(self) -> list[str]:
+        """Files directly under the root that Spark would read."""
+        if not self.fs.exists(self.root):
+            return []
+        names = [s.getPath().getName() for s in self.fs.listStatus(self.root) if s.isFile()]
+        return [n for n in names if not n.startswith(("_", "."))]
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     return HadoopFs(spark, path).exists()

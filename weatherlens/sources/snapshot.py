@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from weatherlens.sources.fs import HadoopFs as _Fs
-from weatherlens.sources.tables import PARTITION_COLUMNS
+from weatherlens.sources.tables import (
+    CITY_BATCH_COLUMN, PARTITION_COLUMNS, append_cities, append_observations, read_cities, read_weather,
+)
 
 COMPLETE_MARKER = "_SNAPSHOT_COMPLETE"
 EXPIRED_MARKER = "_EXPIRED"
@@ -59,6 +61,13 @@ def live_snapshots(spark: SparkSession, root: str) -> list[str]:
     return [d for d in complete_snapshots(spark, root) if not fs.exists(d, EXPIRED_MARKER)]
 
 
+def _copy(df: DataFrame, target: str) -> None:
+    """Write a table to a new folder with the partitions it came with."""
+    writer = df.write.mode("errorifexists")
+    parts = [c for c in (*PARTITION_COLUMNS, CITY_BATCH_COLUMN) if c in df.columns]
+    (writer.partitionBy(*parts) if parts else writer).parquet(target)
+
+
 def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                     stamp: str | None = None, keep: int = 24) -> DataFrame:
     """Copy every table into ``<root>/<stamp>/`` and apply retention.
@@ -78,11 +87,7 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str
     for name in order:
         df = tables[name]
         target = f"{root.rstrip('/')}/{stamp}/{name}"
-        writer = df.write.mode("errorifexists")
-        parts = [c for c in PARTITION_COLUMNS if c in df.columns]
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(target)
+        _copy(df, target)
         counts.append((name, spark.read.parquet(target).count()))
     fs.touch(stamp, COMPLETE_MARKER)
     expire_old_snapshots(spark, root, keep)
@@ -109,7 +114,9 @@ def read_snapshot(spark: SparkSession, root: str, stamp: str | None = None) -> d
     if chosen not in live:
         raise ValueError(f"snapshot {chosen!r} is not complete or has expired")
     fs = _Fs(spark, f"{root.rstrip('/')}/{chosen}")
-    return {name: spark.read.parquet(f"{root.rstrip('/')}/{chosen}/{name}")
+    readers = {"weather": read_weather, "cities": lambda s, path: read_cities(s, path, keep_batch=True)}
+    return {name: readers.get(name, lambda s, path: s.read.parquet(path))(
+                spark, f"{root.rstrip('/')}/{chosen}/{name}")
             for name in fs.subfolders()}
 
 
@@ -118,7 +125,8 @@ def restore_snapshot(spark: SparkSession, root: str, target_root: str,
     """Write a snapshot's tables into new folders under ``target_root``.
 
     Existing folders are never replaced: restoring onto a table that is
-    already there is an error. Returns ``(table_name, rows)`` read back from
+    already there is an error. Weather and city tables that were not
+    partitioned become one load ``restored``, so that they take appends. Returns ``(table_name, rows)`` read back from
     the restored copies.
     """
     tables = read_snapshot(spark, root, stamp)
@@ -126,10 +134,13 @@ def restore_snapshot(spark: SparkSession, root: str, target_root: str,
     for name in [t for t in COPY_ORDER if t in tables] + [t for t in tables if t not in COPY_ORDER]:
         df = tables[name]
         target = f"{target_root.rstrip('/')}/{name}"
-        writer = df.write.mode("errorifexists")
-        parts = [c for c in PARTITION_COLUMNS if c in df.columns]
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(target)
+        if _Fs(spark, target).exists():
+            raise ValueError(f"{target} exists already")
+        if name == "weather" and "load_id" not in df.columns:
+            append_observations(df, target, "restored")
+        elif name == "cities" and CITY_BATCH_COLUMN not in df.columns:
+            append_cities(df, target, "restored")
+        else:
+            _copy(df, target)
         counts.append((name, spark.read.parquet(target).count()))
     return spark.createDataFrame(counts, RESULT_SCHEMA)

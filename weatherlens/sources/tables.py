@@ -4,10 +4,10 @@ Tables
 ------
 ``cities``            city dimension: one row per geocoded place.
 ``weather``           append-only readings. Written by this package as
-                      Parquet partitioned by ``obs_date`` (calendar date of
-                      the wall time) and ``load_id`` (one folder per load), so
-                      period filters prune partitions and a replayed load
-                      overwrites only itself.
+                      Parquet partitioned by ``load_id`` (one folder per
+                      load) and ``obs_date`` (calendar date of the wall
+                      time), so period filters prune partitions and a
+                      repeated load replaces exactly itself.
 ``weather_responses`` landed raw current-weather responses.
 ``place_queries``     place names asked to geocode.
 ``geocode_responses`` landed raw geocoding responses.
@@ -16,12 +16,18 @@ Readers accept a Parquet file or folder and read it with the declared
 schema (no schema inference from file footers; a column missing from the
 files reads as NULL), so later stages see one stable schema no matter
 which writer produced the files. Partition columns of tables written here
-(``obs_date``, ``load_id``) are discovered from the folder names.
+(``load_id``, ``obs_date``) are discovered from the folder names.
+
+Spark reads either the files at the root of a folder or those in its
+partition folders. Writers therefore refuse a folder with files at its root;
+``partition_weather`` and ``partition_cities`` copy such a table into the
+layout that takes appends.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -71,7 +77,7 @@ GEOCODE_RESPONSES_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-PARTITION_COLUMNS = ["obs_date", "load_id"]
+PARTITION_COLUMNS = ["load_id", "obs_date"]
 
 
 def conform(df: DataFrame, schema: T.StructType, keep_extra: tuple[str, ...] = ()) -> DataFrame:
@@ -82,30 +88,46 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: tuple[str, ...] = (
 
 
 CITY_BATCH_COLUMN = "load_batch"
+#: Spelling of the longitude column in older city files.
+_OLD_LONGITUDE = "longtitude"
+
+
+def _read_named_parts(spark: SparkSession, path: str, schema: T.StructType, name_column: str) -> DataFrame:
+    """Read a table whose partition column ``name_column`` holds names, even if they look like numbers."""
+    df = spark.read.schema(schema).parquet(path)
+    if name_column in df.columns and df.schema[name_column].dataType != T.StringType():
+        named = T.StructType([*schema.fields, T.StructField(name_column, T.StringType())])
+        df = spark.read.schema(named).parquet(path)
+    return df
 
 
 def read_cities(spark: SparkSession, path: str, keep_batch: bool = False) -> DataFrame:
-    """The city dimension. The legacy column spelling ``longtitude`` is accepted.
+    """The city dimension. Files may spell the longitude column ``longtitude``.
 
     Tables written by ``append_cities`` carry a ``load_batch`` partition
     column; it is dropped unless ``keep_batch`` is set.
     """
-    df = spark.read.parquet(path)
-    if "longitude" not in df.columns and "longtitude" in df.columns:
-        df = df.withColumnRenamed("longtitude", "longitude")
+    both = T.StructType([*CITIES_SCHEMA.fields, T.StructField(_OLD_LONGITUDE, T.DoubleType())])
+    df = (_read_named_parts(spark, path, both, CITY_BATCH_COLUMN)
+          .withColumn("longitude", F.coalesce("longitude", _OLD_LONGITUDE)))
     extra = (CITY_BATCH_COLUMN,) if keep_batch else ()
     return conform(df, CITIES_SCHEMA, keep_extra=extra)
 
 
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
     """All readings; partition columns are kept when the table has them."""
-    df = spark.read.schema(WEATHER_SCHEMA).parquet(path)
+    df = _read_named_parts(spark, path, WEATHER_SCHEMA, "load_id")
     return conform(df, WEATHER_SCHEMA, keep_extra=tuple(PARTITION_COLUMNS))
 
 
-def read_weather_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Landed current-weather responses."""
-    return spark.read.schema(WEATHER_RESPONSES_SCHEMA).parquet(path)
+def _read_landed(spark: SparkSession, path: str, schema: T.StructType, load_id: str | None) -> DataFrame:
+    df = _read_named_parts(spark, path, schema, "load_id")
+    return conform(df if load_id is None else df.where(F.col("load_id") == load_id), schema)
+
+
+def read_weather_responses(spark: SparkSession, path: str, load_id: str | None = None) -> DataFrame:
+    """Landed current-weather responses: all, or those of one landed load."""
+    return _read_landed(spark, path, WEATHER_RESPONSES_SCHEMA, load_id)
 
 
 def read_place_queries(spark: SparkSession, path: str) -> DataFrame:
@@ -113,9 +135,9 @@ def read_place_queries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PLACE_QUERIES_SCHEMA).parquet(path)
 
 
-def read_geocode_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Landed geocoding responses."""
-    return spark.read.schema(GEOCODE_RESPONSES_SCHEMA).parquet(path)
+def read_geocode_responses(spark: SparkSession, path: str, load_id: str | None = None) -> DataFrame:
+    """Landed geocoding responses: all, or those of one landed load."""
+    return _read_landed(spark, path, GEOCODE_RESPONSES_SCHEMA, load_id)
 
 
 def table_file(tables_dir: str, name: str) -> str:
@@ -128,17 +150,17 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
                         attach: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Append one load of readings to the weather table.
 
-    Rows land under ``obs_date=<date>/load_id=<load_id>``. The write uses
-    dynamic partition overwrite, so a new load only adds folders, a replay
-    of the same load replaces exactly its own folders, and rows of other
-    loads are never touched. ``loaded_at`` comes from the argument, else
+    Rows land under ``load_id=<load_id>/obs_date=<date>``. The write replaces
+    the folder of its own load as a whole, so a repeated load leaves nothing
+    of its earlier run, and rows of other loads are never touched.
+    ``loaded_at`` comes from the argument, else
     from a ``loaded_at`` column of the input, else the current time.
 
     Rows are rebalanced on ``obs_date`` before the write (the ``REBALANCE``
     hint): each task writes few date folders, and adaptive execution splits
     a hot date over several tasks and merges small ones, without the
     sampling pass a range partitioning would need. Inside each task rows
-    are sorted by date, load, city and time (the writer's required order
+    are sorted by date, city and time (the writer's required order
     is a prefix, so Spark adds no sort of its own), so Parquet row groups
     cover few cities and filters on ``city_id`` skip most of them.
 
@@ -157,18 +179,19 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
     present = [c for c in READING_COLUMNS if c in readings.columns]
     out = (readings
            .select(*present, *extra, stamp.alias("loaded_at"))
-           .withColumn("obs_date", F.col("time").cast("date"))
-           .withColumn("load_id", F.lit(load_id)))
-    _check_folder_table(out, table_path)
+           .withColumn("obs_date", F.col("time").cast("date")))
+    if not re.fullmatch(r"[\w.+-]+", load_id):
+        raise ValueError(f"load id {load_id!r} may hold only letters, digits and _ . + -")
+    _check_folder_table(out, table_path, "load_id")
     staged = out.hint("rebalance", "obs_date")
     if attach is not None:
         staged = attach(staged)
-    final = (conform(staged, WEATHER_SCHEMA, keep_extra=tuple(PARTITION_COLUMNS))
-             .sortWithinPartitions("obs_date", "load_id", "city_id", "time"))
+    final = (conform(staged, WEATHER_SCHEMA, keep_extra=("obs_date",))
+             .sortWithinPartitions("obs_date", "city_id", "time"))
     (final.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(table_path))
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("obs_date")
+        .parquet(f"{table_path.rstrip('/')}/load_id={load_id}"))
 
 
 LOADS_FOLDER = "_loads"
@@ -188,16 +211,32 @@ def mark_load_completed(spark: SparkSession, table_path: str, load_id: str) -> N
         fs.touch(LOADS_FOLDER, load_id)
 
 
-def _check_folder_table(df: DataFrame, path: str) -> None:
-    # Partition-scoped overwrites need a folder table; never write over a file.
+def _check_folder_table(df: DataFrame, path: str, first_column: str) -> None:
+    # Partition folders would hide files at the root, and folders of two layouts cannot be read together.
     from weatherlens.sources.fs import HadoopFs
-    if HadoopFs(df.sparkSession, path).is_file():
+    fs = HadoopFs(df.sparkSession, path)
+    if fs.is_file():
         raise ValueError(f"{path} is a file; partitioned tables are folders")
+    if fs.data_files():
+        raise ValueError(f"{path} has files outside partition folders, which an append would hide; "
+                         "copy it with partition_weather or partition_cities first")
+    if any("=" in d and not d.startswith(f"{first_column}=") for d in fs.subfolders()):
+        raise ValueError(f"{path} is not partitioned by {first_column} first; copy it into a new table")
+
+
+def partition_weather(spark: SparkSession, source: str, target: str, load_id: str = "existing") -> None:
+    """Copy a weather table of any layout into a new one that takes appends."""
+    append_observations(read_weather(spark, source).select(*WEATHER_SCHEMA.names), target, load_id)
+
+
+def partition_cities(spark: SparkSession, source: str, target: str, batch_id: str = "existing") -> None:
+    """Copy a city table of any layout into a new one that takes appends."""
+    append_cities(read_cities(spark, source), target, batch_id)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Idempotent partitioned write: replaces only the partitions present in ``df``."""
-    _check_folder_table(df, path)
+    _check_folder_table(df, path, partition_cols[0])
     (df.hint("rebalance", *partition_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -206,8 +245,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
 
 
 def number_new_cities(new_rows: DataFrame, existing: DataFrame, order_cols: list[str],
-                      buckets: int = 64) -> DataFrame:
-    """Give each new row a fresh ``city_id`` above every existing one.
+                      buckets: int = 64, above: int | None = None) -> DataFrame:
+    """Give each new row a fresh ``city_id`` above every existing one, or above ``above``.
 
     Numbering with one global window would run in a single task, so rows are
     hashed into buckets, numbered inside each bucket, and shifted by the
@@ -225,7 +264,7 @@ def number_new_cities(new_rows: DataFrame, existing: DataFrame, order_cols: list
     # At most ``buckets`` rows: a single-task running sum is bounded.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    base = existing.agg(F.max("city_id").alias("m")).first()["m"] or 0
+    base = above if above is not None else existing.agg(F.max("city_id").alias("m")).first()["m"] or 0
     numbered = (staged
                 .join(F.broadcast(offsets), "_bucket")
                 .withColumn("city_id", F.lit(int(base)) + F.col("_offset") + F.col("_rn")))

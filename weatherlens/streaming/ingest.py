@@ -16,7 +16,6 @@ responses are appended like any other; there is no watermark.
 
 from __future__ import annotations
 
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,15 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from weatherlens.plans.ingest import ingest_batch
 from weatherlens.sources.tables import WEATHER_RESPONSES_SCHEMA
 from weatherlens.streaming.live import read_stream
+from weatherlens.streaming.merge import query_id
 
 STREAM_LOAD_PREFIX = "stream-"
 
 
-def _query_id(spark: SparkSession, checkpoint_path: str) -> str:
-    meta = spark.read.text(f"{checkpoint_path.rstrip('/')}/metadata").first()
-    return json.loads(meta.value)["id"]
-
-
 def start_ingest_stream(spark: SparkSession, landing_path: str, weather_table: str,
                         quarantine_path: str, checkpoint_path: str, tz: str = "UTC",
                         glob: str | None = None, max_files_per_trigger: int | None = None,
@@ -43,7 +38,7 @@ def start_ingest_stream(spark: SparkSession, landing_path: str, weather_table: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if "query" not in ids:
-            ids["query"] = _query_id(batch.sparkSession, checkpoint_path)
+            ids["query"] = query_id(batch.sparkSession, checkpoint_path)
         load_id = f"{STREAM_LOAD_PREFIX}{ids['query']}-{batch_id:010d}"
         ingest_batch(batch, weather_table, quarantine_path, load_id, tz)
 
