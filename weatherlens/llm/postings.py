@@ -49,6 +49,19 @@ def _values(data: bytes, kind: type, count: int) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, count).T.copy().view(kind).ravel()
 
 
+def pack_keys(ids: np.ndarray, versions: np.ndarray) -> bytes:
+    """Document keys in a few bytes each: ids as differences, versions of 32 bits."""
+    return pa.compress(_planes(np.diff(ids, prepend=np.int64(0))) + _planes(versions.astype(np.int32)),
+                       codec=_CODEC, asbytes=True)
+
+
+def unpack_keys(data: bytes, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and versions as given to ``pack_keys``."""
+    data = pa.decompress(data, 12 * count, codec=_CODEC, asbytes=True)
+    return (np.cumsum(_values(data[:8 * count], np.int64, count), dtype=np.int64),
+            _values(data[8 * count:], np.int32, count).astype(np.int64))
+
+
 def blocks(hashes: np.ndarray, rows: np.ndarray, places: np.ndarray, buckets: int) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
     """Bucket, number of entries, packed entries and the rows they come from.
 

@@ -28,7 +28,7 @@ from weatherlens.llm import postings
 from weatherlens.llm.words import slices, window_hashes, word_hashes
 
 WIDTH = 20
-_BLOCK = "bucket long, entries long, payload binary, ids binary, versions binary"
+_BLOCK = "bucket long, entries long, payload binary, docs long, keys binary"
 #: An interval of words as one number: its begin in the upper half, its end in the lower.
 _INTERVAL = "id long, version long, span long"
 _LAST_ID = 2**63 - 1
@@ -63,16 +63,17 @@ def _window_blocks(width: int, buckets: int):
         again = np.zeros(len(hashes), bool)
         # The same place can appear twice only where rows share an id.
         again[1:] = (hashes[1:] == hashes[:-1]) & ((ids[rows[1:]] != ids[rows[:-1]]) | (starts[1:] > starts[:-1]))
-        out = [(k, n, data, ids[used].tobytes(), versions[used].tobytes())
+        out = [(k, n, data, len(used), postings.pack_keys(ids[used], versions[used]))
                for k, n, data, used in postings.blocks(hashes[~again], rows[~again], starts[~again], buckets)]
         if again.any():
             r, a, b = _merged(rows[again], starts[again], width)
             spans = np.concatenate((a, b)).astype(np.uint32).tobytes()
-            out.append((buckets + int(ids[0]) % buckets, -len(r), spans, ids[r].tobytes(), versions[r].tobytes()))
-        names = ["bucket", "entries", "payload", "ids", "versions"]
+            out.append((buckets + int(ids[0]) % buckets, -len(r), spans, len(r),
+                        postings.pack_keys(ids[r], versions[r])))
+        names = ["bucket", "entries", "payload", "docs", "keys"]
         for row in out:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([v], t) for v, t in zip(row, (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                [pa.array([v], t) for v, t in zip(row, (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary()))],
                 names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,7 @@ def _repeats(width: int):
     def run(table: pa.Table) -> pa.Table:
         parts, known, docs, n_docs = [], [], [], 0
         for row in table.to_pylist():
-            ids, versions = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["versions"], np.int64)
+            ids, versions = postings.unpack_keys(row["keys"], row["docs"])
             if row["entries"] < 0:
                 a, b = np.frombuffer(row["payload"], np.uint32).astype(np.int64).reshape(2, -1)
                 known.append((ids, versions, a, b))
