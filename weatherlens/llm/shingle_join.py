@@ -227,7 +227,9 @@ def _candidates(table: pa.Table) -> pa.Table:
         n, i, w = sizes[a:b], ids[a:b], weights[a:b]
         low = np.searchsorted(n, -(-n * PERCENT // 100)).tolist()
         high = np.searchsorted(n, n * 100 // PERCENT, side="right").tolist()
-        for k in np.flatnonzero((w < w.max()) | (g != g[w.argmax()])).tolist():
+        heaviest = w == w.max()
+        # A single heaviest group lists nobody; of several, each may have to list the others.
+        for k in np.flatnonzero(~heaviest | (g[heaviest] != g[heaviest][0]).any()).tolist():
             if high[k] - low[k] > 1:
                 part = slice(low[k], high[k])
                 later = (w[part] > w[k]) | (w[part] == w[k]) & (i[part] > i[k])
