@@ -7,7 +7,8 @@ all its windows, so the whole text counts. The network is trained in numpy
 on a bounded number of labelled texts of each language.
 
 Defined cases: a null text or one without any letter is ``und`` with score
-0; so is every text if there is nothing to learn from.
+0; so is every text if there is nothing to learn from. A label ``und`` counts
+as none.
 """
 
 from __future__ import annotations
@@ -118,7 +119,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, seed: int = 11)
 
 def training_texts(labelled: DataFrame) -> DataFrame:
     """About ``TEXTS`` excerpts of every language, from rows of ``id``, ``text`` and ``lang``."""
-    rows = labelled.where("lang is not null and text rlike '\\\\p{L}'")
+    rows = labelled.where(f"lang <> '{UNKNOWN}' and text rlike '\\\\p{{L}}'")
     draw = F.xxhash64("id", F.lit("training"))
     every = rows.groupBy("lang").agg(F.ceil(F.count("*") / TEXTS).alias("every"))
     start = F.pmod(F.xxhash64("id"), F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
