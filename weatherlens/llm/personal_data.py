@@ -8,9 +8,11 @@ score reaches a threshold that was calibrated on texts kept out of training.
 Spans of the fixed rules always count, and a proposed span that overlaps one
 adds nothing.
 
-The trees learn from the fixed rules' own spans: near a span that a rule
-accepts, the same features speak for the variants that the rule's format
-leaves out, such as an address with a blank around its "@".
+The trees learn from the fixed rules' own spans, rewritten in place into
+formats that the rules leave out, such as an address with "(at)" or a phone
+number without "+". Other proposed spans are the counterexamples, except those
+in one of these formats, which may be personal data. Numbers without any
+separator remain counterexamples: most are none, and the surroundings decide.
 
 Defined cases: a null text counts as empty; matches that fail a rule's check
 are dropped and the search goes on behind them; with no example of either
@@ -98,6 +100,41 @@ def proposals(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def variants(kind: int, span: str) -> list[str]:
+    """A span that a fixed rule accepts, in formats that the rule leaves out."""
+    if KINDS[kind] == "email":
+        name, host = span.split("@")
+        return [f"{name} @ {host}", f"{name} (at) {host}", f"{name}[at]{host.replace('.', '[dot]')}"]
+    if KINDS[kind] == "card":
+        groups = re.findall("[0-9]{1,4}", _digits(span))
+        return [".".join(groups), "/".join(groups)]
+    if KINDS[kind] == "phone":
+        groups = re.findall("[0-9]+", span)
+        return list(dict.fromkeys([span[1:].strip(), *(mark.join(groups) for mark in " -./")]))
+    return []
+
+
+def shape(span: str) -> str:
+    """The format of a proposed span: the last part of an address, or a number with 0 for each digit."""
+    return re.split("[^A-Za-z0-9]+", span)[-1].lower() if _AT.search(span) else re.sub("[0-9]", "0", span)
+
+
+def examples(text: str) -> Iterator[tuple[list[float], bool, str]]:
+    """Features, truth and format of rewritten spans and of proposals that no fixed rule covers."""
+    fixed = fixed_spans(text)
+    for a, b in proposals(text):
+        if not any(a < y and x < b for _, x, y in fixed):
+            yield features(text, a, b), False, shape(text[a:b])
+    for kind, x, y in fixed:
+        before, after = text[max(0, x - 80):x], text[y:y + 80]
+        for new in variants(kind, text[x:y]):
+            near, start, end = before + new + after, len(before), len(before) + len(new)
+            covered = fixed_spans(near)
+            for a, b in proposals(near):
+                if a <= start and end <= b and not any(a < v and u < b for _, u, v in covered):
+                    yield features(near, a, b), True, shape(near[a:b])
+
+
 def features(text: str, start: int, end: int) -> list[float]:
     """Format and surroundings of a span."""
     span, digits = text[start:end], _digits(text[start:end])
@@ -169,15 +206,16 @@ def train(x: np.ndarray, y: np.ndarray, kept_out: np.ndarray, precision: float =
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, truth, half = [], [], []
+        rows, truth, half, shapes = [], [], [], []
         for text, own in zip(batch.column("text").to_pylist(), batch.column("half").to_pylist()):
-            fixed = fixed_spans(text)
-            for a, b in proposals(text):
-                rows.append([float(v) for v in features(text, a, b)])
-                truth.append(any(a < y and x < b for _, x, y in fixed))
+            for values, right, form in examples(text):
+                rows.append([float(v) for v in values])
+                truth.append(right)
                 half.append(own)
+                shapes.append(form)
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(truth, pa.bool_()),
-                                          pa.array(half, pa.bool_())], ["features", "truth", "half"])
+                                          pa.array(half, pa.bool_()), pa.array(shapes, pa.string())],
+                                         ["features", "truth", "half", "shape"])
 
 
 def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Trees:
@@ -188,9 +226,11 @@ def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -
     some = (rows.where(F.col("text").isNotNull() & (F.pmod("draw", F.lit(every)) == 0))
             .select(F.col("text").substr(start.cast("int"), F.lit(EXCERPT)).alias("text"),
                     (F.pmod(F.xxhash64("draw"), F.lit(2)) == 0).alias("half")))
-    found = some.mapInArrow(_examples, "features array<double>, truth boolean, half boolean").toPandas()
+    found = some.mapInArrow(_examples, "features array<double>, truth boolean, half boolean, shape string").toPandas()
     if found.empty:
         return Trees()
+    formats = {s for s in found["shape"][found["truth"]] if s.strip("0")}
+    found = found[found["truth"] | ~found["shape"].isin(formats)]
     return train(np.stack(found["features"]), found["truth"].to_numpy(float), found["half"].to_numpy(bool))
 
 
