@@ -21,11 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weatherlens.llm.storage import stored
 from weatherlens.llm.words import slices, text_bytes
 
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 12
 #: Training texts of a language, and characters taken from each.
 TEXTS, EXCERPT = 600, 1024
+#: Training texts of all languages; if there are many, each has fewer texts, but at least one.
+ALL_TEXTS = 600_000
+#: Probabilities held at a time.
+_MOST_ODDS = 1 << 23
 UNKNOWN = "und"
 
 
@@ -118,12 +123,17 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, seed: int = 11)
 
 
 def training_texts(labelled: DataFrame) -> DataFrame:
-    """About ``TEXTS`` excerpts of every language, from rows of ``id``, ``text`` and ``lang``."""
+    """About ``TEXTS`` excerpts of every language, or fewer of each if there are many.
+
+    ``labelled`` has rows of ``id``, ``text`` and ``lang``.
+    """
     rows = labelled.where(f"lang <> '{UNKNOWN}' and text rlike '\\\\p{{L}}'")
     draw = F.xxhash64("id", F.lit("training"))
-    every = rows.groupBy("lang").agg(F.ceil(F.count("*") / TEXTS).alias("every"))
+    counts = stored(rows.groupBy("lang").agg(F.count("*").alias("n"), F.min(draw).alias("least")), "languages")
+    most = max(1, min(TEXTS, ALL_TEXTS // max(1, counts.count())))
+    every = counts.select("lang", "least", F.ceil(F.col("n") / most).alias("every"))
     start = F.pmod(F.xxhash64("id"), F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
-    return (rows.join(F.broadcast(every.orderBy(F.asc("every")).limit(1000)), "lang").where(F.pmod(draw, "every") == 0)
+    return (rows.join(F.broadcast(every), "lang").where((F.pmod(draw, "every") == 0) | (draw == F.col("least")))
             .select("lang", F.col("text").substr(start.cast("int"), F.lit(EXCERPT)).alias("text")))
 
 
@@ -135,8 +145,9 @@ def fit(labelled: DataFrame) -> Network:
 
 def _predict(net: Network):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most_rows = max(1, min(1 << 16, _MOST_ODDS // len(net.languages)))
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", most_rows=most_rows):
                 windows, text = byte_windows(*text_bytes(part.column("text")))
                 total = np.zeros((part.num_rows, len(net.languages)))
                 for a in range(0, len(windows), 64):
