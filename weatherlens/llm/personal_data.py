@@ -22,8 +22,10 @@ kind to learn from, only the fixed rules apply.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,10 @@ from weatherlens.llm.words import slices
 TEXTS, EXCERPT, PRECISION = 4000, 4000, 0.98
 TREES, DEPTH, RATE = 40, 3, 0.3
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+# A match starts where a run of digits starts, so that long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBERS = re.compile(r"[+(]?[0-9][0-9()./\x20-]{5,40}[0-9]")
@@ -65,24 +69,36 @@ def _is_card(text: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    """Addresses; a match has no blank, so only the words around an "@" are searched."""
-    at, done = text.find("@"), 0
+    """Addresses, found from their "@": each character is read once, however long its word is."""
+    done, at = 0, text.find("@")
     while at >= 0:
         start = at
-        while start > done and not text[start - 1].isspace():
+        while start > done and text[start - 1] in _NAME_CHARACTERS:
             start -= 1
-        end = at
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        for m in _EMAIL.finditer(text, start, end):
-            yield m.span()
-        done, at = end, text.find("@", end)
+        host = _HOST.match(text, at + 1) if start < at else None
+        done = host.end() if host else at + 1
+        if host:
+            yield start, done
+        at = text.find("@", done)
+
+
+def _is_ip(text: str) -> bool:
+    parts = [p.lstrip("0") for p in text.split(".")]
+    return all(len(p) < 4 and int(p or 0) <= 255 for p in parts)
+
+
+def clear_of(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ``spans`` that overlap none of the spans ``taken``."""
+    taken = sorted(taken)
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+    before = [bisect_left(starts, b) for _, b in spans]
+    return [s for s, k in zip(spans, before) if not k or reach[k - 1] <= s[0]]
 
 
 def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     """Kind, start and end of each span that a fixed rule accepts, by kind and start."""
     out = [(0, *span) for span in _emails(text)]
-    out += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    out += [(1, *m.span()) for m in _IP.finditer(text) if _is_ip(m[0])]
     out += [(2, *m.span()) for m in _CARD.finditer(text) if m.end() - m.start() > 15 and _is_card(m[0])]
     out += [(3, *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
     return out
@@ -122,9 +138,8 @@ def shape(span: str) -> str:
 def examples(text: str) -> Iterator[tuple[list[float], bool, str]]:
     """Features, truth and format of rewritten spans and of proposals that no fixed rule covers."""
     fixed = fixed_spans(text)
-    for a, b in proposals(text):
-        if not any(a < y and x < b for _, x, y in fixed):
-            yield features(text, a, b), False, shape(text[a:b])
+    for a, b in clear_of(proposals(text), [s[1:] for s in fixed]):
+        yield features(text, a, b), False, shape(text[a:b])
     for kind, x, y in fixed:
         before, after = text[max(0, x - 80):x], text[y:y + 80]
         for new in variants(kind, text[x:y]):
@@ -237,8 +252,7 @@ def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -
 def personal_spans(text: str, model: Trees) -> list[tuple[int, int, int]]:
     """Kind, start and end of all spans, those of the fixed rules first."""
     fixed = fixed_spans(text)
-    taken = [(a, b) for _, a, b in fixed]
-    open_spans = [(a, b) for a, b in proposals(text) if not any(a < y and x < b for x, y in taken)] if model.trees else []
+    open_spans = clear_of(proposals(text), [s[1:] for s in fixed]) if model.trees else []
     if open_spans:
         score = model.probability(np.array([features(text, a, b) for a, b in open_spans], float))
         last = 0

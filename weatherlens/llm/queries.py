@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlens.llm import (
@@ -85,11 +85,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
 
 
+def _number_of(field: str, kind: int) -> Column:
+    """How many spans found have the number ``kind`` in ``field``."""
+    return F.size(F.filter("found", lambda span: span[field] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passwords, access keys and other secrets of each document."""
     found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
-    count = [F.size(F.filter("found", lambda s, k=k: s["number"] == k)).cast("long").alias(f"n_{r.kind}")
-             for k, r in enumerate(secret_scan.BASE_RULES)]
+    count = [_number_of("number", k).alias(f"n_{r.kind}") for k, r in enumerate(secret_scan.BASE_RULES)]
     base = F.filter("found", lambda s: s["number"] < len(secret_scan.BASE_RULES))
     return found.select("doc_id", *count, F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
                         secret_scan.span_list(F.col("found")).alias("spans"))
@@ -105,7 +109,6 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    count = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-             for k, name in enumerate(personal_data.KINDS[:fixed])]
+    count = [_number_of("kind", k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS[:fixed])]
     base = F.filter("found", lambda s: s["kind"] < fixed)
     return found.select("doc_id", *count, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
