@@ -68,3 +68,13 @@ def wall_time_from_epoch(epoch_seconds: str | Column, tz: str) -> Column:
 def utc_date_of_instant(ts_col: str | Column) -> Column:
     """UTC calendar date of a zoned ``TIMESTAMP``, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts_col)) / 86400).cast("int"))
+
+
+def utc_wall_time(ts_col: str | Column) -> Column:
+    """Wall time in UTC of a zoned ``TIMESTAMP``, whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts_col)), ntz_literal(_dt.date(1970, 1, 1)))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from one wall time to another, fractions kept, as ``DOUBLE``."""
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)").cast("double")

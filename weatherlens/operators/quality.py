@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherlens.functions.timefns import observation_date
+from weatherlens.functions.timefns import observation_date, seconds_between, utc_date_of_instant, utc_wall_time
 from weatherlens.operators.joins import lookup_join
 
 
@@ -96,3 +96,16 @@ def cities_reporting_daily(weather: DataFrame) -> DataFrame:
                 .groupBy("day", "city_id").agg(F.count(F.lit(1)).alias("c")))
     return per_city.groupBy("day").agg(F.sum("c").alias("readings"),
                                        F.count("city_id").alias("cities"))
+
+
+def late_readings_daily(weather: DataFrame, delay_hours: int = 1, clock_ahead_hours: int = 1) -> DataFrame:
+    """Per UTC day of appending, all readings, those later than ``delay_hours``, and the longest delay.
+
+    Reading times are on a clock ``clock_ahead_hours`` ahead of UTC. A reading's lateness runs from
+    its measurement to the moment it was appended.
+    """
+    lateness = seconds_between("time", utc_wall_time("loaded_at")) + 3600 * clock_ahead_hours
+    rows = weather.select(utc_date_of_instant("loaded_at").alias("load_day"), lateness.alias("late"))
+    return rows.groupBy("load_day").agg(
+        F.count(F.lit(1)).alias("readings"), F.count(F.when(F.col("late") > 3600 * delay_hours, 1)).alias("late_readings"),
+        F.max("late").alias("max_lateness_s"))

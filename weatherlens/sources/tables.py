@@ -34,6 +34,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weatherlens.sources import compacted
+from weatherlens.sources.fs import HadoopFs
+
 CITIES_SCHEMA = T.StructType([
     T.StructField("city_id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -114,12 +117,43 @@ def read_cities(spark: SparkSession, path: str, keep_batch: bool = False) -> Dat
     return conform(df, CITIES_SCHEMA, keep_extra=extra)
 
 
-def read_weather(spark: SparkSession, path: str) -> DataFrame:
-    """All readings; partition columns are kept when the table has them."""
-    df = _read_named_parts(spark, path, WEATHER_SCHEMA, "load_id")
+def _stored_weather(spark: SparkSession, base: str, folders: list[str]) -> DataFrame:
+    named = T.StructType([*WEATHER_SCHEMA.fields, T.StructField("load_id", T.StringType()),
+                          T.StructField("obs_date", T.DateType())])
+    df = spark.read.schema(named).option("basePath", base).parquet(*folders)
     return conform(df, WEATHER_SCHEMA, keep_extra=tuple(PARTITION_COLUMNS))
 
 
+def read_loads(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    """The readings in some of a weather table's load folders."""
+    root = path.rstrip("/")
+    return _stored_weather(spark, root, [f"{root}/{f}" for f in folders])
+
+
+def read_compacted_dates(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    """The readings in some date folders of a weather table's compacted part."""
+    return _stored_weather(spark, f"{path.rstrip('/')}/{compacted.FOLDER}", folders)
+
+
+def read_weather(spark: SparkSession, path: str) -> DataFrame:
+    """All readings; partition columns are kept when the table has them.
+
+    Of a compacted table, the compacted dates and the loads since then.
+    """
+    fs = HadoopFs(spark, path)
+    state = compacted.current(fs)
+    if state is None:
+        df = _read_named_parts(spark, path, WEATHER_SCHEMA, "load_id")
+        return conform(df, WEATHER_SCHEMA, keep_extra=tuple(PARTITION_COLUMNS))
+    stale = state.stale_loads(fs.files(compacted.REPLACED))
+    rows = read_compacted_dates(spark, path, state.date_folders(path))
+    if stale:
+        rows = rows.where(~F.col("load_id").isin(sorted(stale)))
+    copied = set(state.loads) - stale
+    since = [folder for load, folder in compacted.load_folders(fs).items() if load not in copied]
+    return rows.unionByName(read_loads(spark, path, since)) if since else rows
+
+
 def _read_landed(spark: SparkSession, path: str, schema: T.StructType, load_id: str | None) -> DataFrame:
     df = _read_named_parts(spark, path, schema, "load_id")
     return conform(df if load_id is None else df.where(F.col("load_id") == load_id), schema)
@@ -188,10 +222,13 @@ def append_observations(readings: DataFrame, table_path: str, load_id: str,
         staged = attach(staged)
     final = (conform(staged, WEATHER_SCHEMA, keep_extra=("obs_date",))
              .sortWithinPartitions("obs_date", "city_id", "time"))
+    again = HadoopFs(out.sparkSession, table_path).exists(f"load_id={load_id}")
     (final.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("obs_date")
         .parquet(f"{table_path.rstrip('/')}/load_id={load_id}"))
+    if again:
+        compacted.note_replacement(out.sparkSession, table_path, load_id)
 
 
 LOADS_FOLDER = "_loads"
@@ -199,21 +236,24 @@ LOADS_FOLDER = "_loads"
 
 def load_completed(spark: SparkSession, table_path: str, load_id: str) -> bool:
     """Whether a load finished writing (its marker exists in the table folder)."""
-    from weatherlens.sources.fs import HadoopFs
     return HadoopFs(spark, table_path).exists(LOADS_FOLDER, load_id)
 
 
 def mark_load_completed(spark: SparkSession, table_path: str, load_id: str) -> None:
     """Record that a load finished; readers ignore ``_``-prefixed folders."""
-    from weatherlens.sources.fs import HadoopFs
     fs = HadoopFs(spark, table_path)
     if not fs.exists(LOADS_FOLDER, load_id):
         fs.touch(LOADS_FOLDER, load_id)
 
 
+def copy_load_markers(spark: SparkSession, source: str, target: str) -> None:
+    """Let a copy of a weather table recognise the finished loads of its source."""
+    for load_id in HadoopFs(spark, source).files(LOADS_FOLDER):
+        mark_load_completed(spark, target, load_id)
+
+
 def _check_folder_table(df: DataFrame, path: str, first_column: str) -> None:
     # Partition folders would hide files at the root, and folders of two layouts cannot be read together.
-    from weatherlens.sources.fs import HadoopFs
     fs = HadoopFs(df.sparkSession, path)
     if fs.is_file():
         raise ValueError(f"{path} is a file; partitioned tables are folders")
