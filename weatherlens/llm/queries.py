@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherlens.llm import (
+    conversation_trie,
     language_id,
     near_vectors,
     packing,
@@ -112,3 +113,9 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = [_number_of("kind", k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS[:fixed])]
     base = F.filter("found", lambda s: s["kind"] < fixed)
     return found.select("doc_id", *count, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def shared_conversation_beginnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of all conversations, each of which begins like the first of its group."""
+    turns = conversation_trie.numbered_turns(_table(spark, tables_dir, "conversations"))
+    return conversation_trie.conversation_trie(conversation_trie.with_shared_beginnings(turns))
