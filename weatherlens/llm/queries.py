@@ -17,6 +17,7 @@ from weatherlens.llm import (
     near_vectors,
     packing,
     personal_data,
+    ranked_search,
     repeated_passages,
     secret_scan,
     shingle_join,
@@ -119,3 +120,9 @@ def shared_conversation_beginnings(spark: SparkSession, tables_dir: str) -> Data
     """The trie of all conversations, each of which begins like the first of its group."""
     turns = conversation_trie.numbered_turns(_table(spark, tables_dir, "conversations"))
     return conversation_trie.conversation_trie(conversation_trie.with_shared_beginnings(turns))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item's words best."""
+    found = ranked_search.ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
