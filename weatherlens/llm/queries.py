@@ -18,6 +18,7 @@ from weatherlens.llm import (
     packing,
     personal_data,
     ranked_search,
+    repeated_bytes,
     repeated_passages,
     secret_scan,
     shingle_join,
@@ -126,3 +127,9 @@ def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifty documents that match each benchmark item's words best."""
     found = ranked_search.ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.withColumnRenamed("query_id", "item_id")
+
+
+def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur more than once."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_bytes.drop_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -31,7 +31,7 @@ def _powers(base: int, length: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _tables(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+def polynomial_tables(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``base`` and of its inverse, at least ``length`` of them."""
     size = 1 << max(16, int(length - 1).bit_length())
     return _powers(base, size), _powers(pow(base, -1, 2**64), size)
@@ -83,7 +83,7 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
     while at < len(begin):
         stop = max(at + 1, int(np.searchsorted(end, begin[at] + SLICE, side="right")))
         piece = letters[raw[begin[at]:end[stop - 1]]]
-        up, down = _tables(BYTE_BASE, len(piece) + 1)
+        up, down = polynomial_tables(BYTE_BASE, len(piece) + 1)
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(piece * up[:len(piece)], out=sums[1:])
         a, b = begin[at:stop] - begin[at], end[at:stop] - begin[at]
@@ -97,7 +97,7 @@ def window_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.
     n = len(words) - width + 1
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    up, down = _tables(WORD_BASE, len(words) + 1)
+    up, down = polynomial_tables(WORD_BASE, len(words) + 1)
     sums = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * up[:len(words)], out=sums[1:])
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
