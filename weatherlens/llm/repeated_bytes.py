@@ -150,15 +150,17 @@ def _cut_stretches(length: int):
     return run
 
 
-def _strings(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Stretch number, place in the stretch and both names of each string."""
-    data = column.to_pylist()
-    sizes = np.array([len(x) for x in data])
-    first = np.append(0, np.cumsum(sizes))
-    stretch = np.repeat(np.arange(len(sizes)), sizes - length + 1)
-    place = np.arange(len(stretch)) - np.repeat(np.append(0, np.cumsum(sizes - length + 1))[:-1], sizes - length + 1)
-    hashes, at = Hashes(np.frombuffer(b"".join(data), np.uint8)), first[stretch] + place
-    return stretch, place, hashes.of(at, at + length, 0), hashes.of(at, at + length, 1)
+def _strings(stretches: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """Stretch number, place in the stretch and both names of each string; some hundred stretches are hashed at once."""
+    out = []
+    for at in range(0, len(stretches), 256):
+        data = stretches.slice(at, 256).to_pylist()
+        counts = np.array([len(x) - length + 1 for x in data])
+        stretch = np.repeat(np.arange(len(data)), counts)
+        place = np.arange(len(stretch)) - np.repeat(np.cumsum(counts) - counts, counts)
+        hashes, begin = Hashes(np.frombuffer(b"".join(data), np.uint8)), np.arange(len(stretch)) + stretch * (length - 1)
+        out.append((stretch + at, place, hashes.of(begin, begin + length, 0), hashes.of(begin, begin + length, 1)))
+    return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def _compare(length: int):
