@@ -77,10 +77,7 @@ def training_order_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_tokens_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document's word-end BPE ids and of the text decoded from them."""
-    path = _vocabulary("word_bpe_49k.json")
-    both = trie_bpe.decode(trie_bpe.encode(_table(spark, tables_dir, "documents"), path), path)
-    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return trie_bpe.round_trip_digests(_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

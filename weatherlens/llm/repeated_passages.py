@@ -8,6 +8,7 @@ document, an earlier start.
 
 A task first drops repeats within its own chunk, so even a passage that a
 third of all documents share reaches the comparing task only once a chunk.
+Only texts with a removal interval are shuffled to meet it.
 
 Defined cases: a null or empty text has no words; a text with fewer words
 than ``width`` has no window and stays whole; rows without an id come after
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherlens.llm import postings
+from weatherlens.llm.marked_rows import with_marks
+from weatherlens.llm.storage import stored
 from weatherlens.llm.words import slices, window_hashes, word_hashes
 
 WIDTH = 20
@@ -182,9 +185,9 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"),
                         F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"),
                         F.hash(text_column).cast("long").alias("version"), F.col(text_column).alias("text"))
-    spans = (repeated_intervals(keyed, width).groupBy("id", "version")
-             .agg(F.collect_list("span").alias("spans")))
-    joined = keyed.join(spans, ["id", "version"], "left").select("row", "spans")
+    spans = stored(repeated_intervals(keyed, width).groupBy("id", "version")
+                   .agg(F.collect_list("span").alias("spans")), "removals")
+    joined = with_marks(keyed.drop("text"), spans, ["id", "version"]).select("row", "spans")
     out = joined.schema["row"].dataType.simpleString()
     return (joined.mapInArrow(_keep_words(text_column), f"row {out}, n_words long, n_removed long, kept_text string")
             .select("row.*", *added))

@@ -11,11 +11,13 @@ Encodings equal those of the ``tokenizers`` library for the same file, with
 special tokens in texts recognised and none added. Decoding gives the
 tokens joined by blanks, as the library does for a file without a decoder.
 
-Defined cases: a null text counts as empty and has no token.
+Defined cases: a null text counts as empty and has no token; very long texts are encoded whole;
+rows that share an id stay apart; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -31,7 +33,7 @@ from weatherlens.llm.byte_bpe import byte_characters
 from weatherlens.llm.words import slices
 
 #: Words whose encodings a process keeps.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 350_000
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _NEVER = 1 << 60
 
@@ -109,7 +111,7 @@ class TrieBpe:
         """Encode new words in one depth-first walk; ``states`` is the path from the root."""
         if len(self._known) + len(words) > KEPT_WORDS:
             self._known.clear()
-        if len(self._follows) > 2_000_000:
+        if len(self._follows) > KEPT_WORDS:
             self._follows.clear()
         shown = sorted(("".join(map(self._bytes.__getitem__, w.encode())), w) for w in words)
         before, states = "", []
@@ -164,11 +166,15 @@ def vocabulary(path: str) -> TrieBpe:
     return TrieBpe(path)
 
 
-def _encode(path: str, most_characters: int = 4_000_000):
+#: Bytes of text that are split into words at once.
+TEXT_BYTES = 1 << 20
+
+
+def _encode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(path)
         for batch in batches:
-            for part in slices(batch, "text", most_characters):
+            for part in slices(batch, "text", TEXT_BYTES):
                 ids = bpe.encode_batch([t or "" for t in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([x.tobytes() for x in ids], pa.binary())], ["doc_id", "ids"])
@@ -195,3 +201,23 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema)
+
+
+def round_trip_digests(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``n_tokens`` and SHA-256 digests of each text's ids and of the text decoded from them.
+
+    Encodes and decodes in one step, so that a worker holds one vocabulary and ids don't travel.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = vocabulary(vocabulary_path)
+        for batch in batches:
+            for part in slices(batch, "text", TEXT_BYTES):
+                ids = bpe.encode_batch([t or "" for t in part.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array([len(x) for x in ids], pa.int64()), pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
+                     pa.array([hashlib.sha256(bpe.decode(x).encode()).hexdigest() for x in ids], pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
