@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weatherlens.llm.redaction import redacted
 from weatherlens.llm.words import slices
 
 #: Training texts at most, characters taken from each, and the precision that the threshold must reach.
@@ -292,19 +293,4 @@ def find_personal_data(docs: DataFrame, model: Trees, text_column: str = "text")
 
 def redact(docs: DataFrame, model: Trees, text_column: str = "text") -> DataFrame:
     """``docs`` with ``<kind>`` in place of each span; overlapping spans are replaced together."""
-    found = find_personal_data(docs, model, text_column)
-    text, names = F.col(f"`{text_column}`"), F.array(*map(F.lit, KINDS))
-    by_start = F.array_sort(F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-
-    def step(done, span):
-        new = F.concat(done["out"], F.substring(text, done["end"] + 1, span["start"] - done["end"]),
-                       F.lit("<"), F.get(names, span["kind"]), F.lit(">"))
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"),
-                        F.when(span["start"] < done["end"], done["out"]).otherwise(new).alias("out"))
-
-    clean = F.aggregate(by_start, F.struct(F.lit(0).alias("end"), F.lit("").alias("out")), step,
-                        lambda done: F.concat(done["out"], F.substring(text, done["end"] + 1, F.length(text))))
-    out = found.withColumn(text_column, F.when(F.size("found") > 0, clean).otherwise(text))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("found") > 0, F.length(text_column).cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return redacted(find_personal_data(docs, model, text_column), docs.columns, text_column, "kind", KINDS)

@@ -24,6 +24,8 @@ from re import _parser as expressions
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherlens.llm.redaction import redacted
+
 #: Ways through a rule's alternatives beyond which a part counts as unknown text.
 MOST_WAYS = 64
 
@@ -142,3 +144,13 @@ def span_list(found: Column, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES)
     kinds = F.array(*(F.lit(r.kind) for r in rules))
     return F.array_join(F.transform(found, lambda s: F.concat_ws(
         ":", F.get(kinds, s["number"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def redact(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
+    """``docs`` with ``<secret>`` in place of each secret; null texts stay null.
+
+    Every text is rewritten where it is, so no index is needed and nothing moves.
+    """
+    text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
+    found = docs.withColumn("found", F.concat(*[_spans(text, rule, 0) for rule in rules]))
+    return redacted(found, docs.columns, text_column, "number", ["secret"])
