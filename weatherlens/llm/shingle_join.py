@@ -208,15 +208,20 @@ def _candidates(table: pa.Table) -> pa.Table:
     Of a pair, the text in the smaller group lists the other one, so a text
     outside a large group lists its members and not the reverse.
     """
-    parts = []
+    keys, texts, rows, n_rows = [], [], [], 0
     for row in table.to_pylist():
         hashes, local, _ = postings.entries(row["payload"], row["entries"])
-        parts.append((hashes, *(np.frombuffer(row[c], np.int64)[local] for c in ("ids", "sizes", "groups", "weights"))))
-    key, ids, sizes, groups, weights = (np.concatenate(x) for x in zip(*parts))
+        rows.append([np.frombuffer(row[c], np.int64) for c in ("ids", "sizes", "groups", "weights")])
+        keys.append(hashes)
+        texts.append((local + n_rows).astype(np.int32))
+        n_rows += len(rows[-1][0])
+    key, text = np.concatenate(keys), np.concatenate(texts)
     order = np.argsort(key)
     same = key[order][1:] == key[order][:-1]
     order = order[np.append(False, same) | np.append(same, False)]
-    order = order[np.lexsort((ids[order], sizes[order], key[order]))]
+    key, text = key[order], text[order]  # few keys are shared, and only these need their texts' values
+    ids, sizes, groups, weights = (np.concatenate(x)[text] for x in zip(*rows))
+    order = np.lexsort((ids, sizes, key))
     key, ids, sizes, groups, weights = key[order], ids[order], sizes[order], groups[order], weights[order]
     heads = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
     listed: dict[int, list] = {}
@@ -337,15 +342,32 @@ def _dealt(blocks: int):
     return run
 
 
+def _numbered_tokens(sets: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
+    """Size of each packed set, a number for each of its tokens, and how many numbers there are.
+
+    A block's sets can hold ten million tokens, so they are read where they are and large arrays go early.
+    """
+    sets = sets.cast(pa.large_binary())
+    offsets = np.frombuffer(sets.buffers()[1], np.int64)[sets.offset:sets.offset + len(sets) + 1]
+    raw = np.frombuffer(sets.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    tokens = np.zeros((len(raw) // _SET_BYTES, 8), np.uint8)
+    tokens[:, :_SET_BYTES] = raw.reshape(-1, _SET_BYTES)
+    tokens = tokens.view(np.uint64).ravel()
+    order = np.argsort(tokens)
+    tokens = tokens[order]
+    fresh = np.append(True, tokens[1:] != tokens[:-1])
+    del tokens
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.cumsum(fresh, dtype=np.int32) - 1
+    return np.diff(offsets) // _SET_BYTES, numbers, int(fresh.sum())
+
+
 def _compared(table: pa.Table) -> pa.Table:
     """Links of one block: for each text at most one into every group."""
     ids, groups = table.column("id").to_numpy(), table.column("group").to_numpy()
-    data, others = table.column("tokens").to_pylist(), table.column("others").to_pylist()
-    n = np.array([len(x) // _SET_BYTES for x in data], np.int64)
-    tokens = np.zeros((int(n.sum()), 8), np.uint8)
-    tokens[:, :_SET_BYTES] = np.frombuffer(b"".join(data), np.uint8).reshape(-1, _SET_BYTES)
-    names, tokens = np.unique(tokens.view(np.uint64).ravel(), return_inverse=True)
-    first, marks = np.cumsum(n) - n, np.zeros(len(names), bool)
+    others = table.column("others").to_pylist()
+    n, tokens, names = _numbered_tokens(table.column("tokens").combine_chunks())
+    first, marks = np.cumsum(n) - n, np.zeros(names, bool)
     by_id = np.argsort(ids, kind="stable")
     links = []
     for row, partners in enumerate(others):
