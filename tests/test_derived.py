@@ -28,7 +28,8 @@ def hour(k, minute=0):
     return _dt.datetime(2024, 1, 1) + _dt.timedelta(hours=k, minutes=minute)
 
 
-@pytest.mark.parametrize("name", ["curate_readings", "merge_duplicate_cities", "late_readings_daily", "rain_spells", "revised_daily_reports"])
+@pytest.mark.parametrize("name", ["curate_readings", "merge_duplicate_cities", "late_readings_daily", "rain_spells", "revised_daily_reports",
+                                  "compare_with_neighbours"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, name, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)

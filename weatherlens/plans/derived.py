@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from weatherlens.functions.text import is_rainy
 from weatherlens.functions.timefns import bucket_start, observation_date
-from weatherlens.operators import forecast, places, quality, revisions, spells
+from weatherlens.operators import forecast, neighbours, places, quality, revisions, spells
 from weatherlens.operators.curation import TRUSTED_COLUMNS, trusted_readings
 from weatherlens.operators.joins import lookup_join
 from weatherlens.operators.payloads import classify_weather
@@ -131,6 +131,12 @@ def rain_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spells.rain_spells(known_readings(_weather(spark, tables_dir), _cities(spark, tables_dir)))
 
 
+def compare_with_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each city's temperatures lie from those of the five nearest others in the same hours."""
+    cities = _cities(spark, tables_dir)
+    return neighbours.neighbour_gaps(known_readings(_weather(spark, tables_dir), cities), cities)
+
+
 def revised_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily city reports to issue again, since late readings changed their extremes."""
     return revisions.revised_daily_reports(_weather(spark, tables_dir), _cities(spark, tables_dir)).select(
@@ -210,6 +216,16 @@ RAIN_SPELLS_SQL = (
     "lag(time) OVER w AS previous, lag(rainy) OVER w AS rained FROM (SELECT *, "
     f"coalesce(contains(description, 'rain'), false) AS rainy FROM ({_KNOWN})) WINDOW w AS (PARTITION BY city_id ORDER BY time))) "
     "WHERE rainy GROUP BY city_id, spell")
+_METRES = ("2 * 6371008.8 * asin(sqrt(least(1, sin(radians(b.latitude - a.latitude) / 2) ** 2 + cos(radians(a.latitude)) "
+           "* cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2)))")
+COMPARE_WITH_NEIGHBOURS_SQL = (
+    "WITH placed AS (SELECT * FROM cities WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180), "
+    f"near AS (SELECT a, b FROM (SELECT a.city_id AS a, b.city_id AS b, {_METRES} AS metres FROM placed a, placed b) "
+    "WHERE metres >= 1 QUALIFY row_number() OVER (PARTITION BY a ORDER BY round(metres, 6), b) <= 5), "
+    f"hours AS (SELECT city_id, date_trunc('hour', time) AS h, avg(temperature) AS t FROM ({CURATE_READINGS_SQL}) GROUP BY ALL) "
+    "SELECT city_id, count(*) AS hours, avg(gap) AS mean_gap, max(abs(gap)) AS largest_gap FROM ("
+    "SELECT o.city_id, o.h, any_value(o.t) - avg(n.t) AS gap FROM hours o JOIN near ON near.a = o.city_id "
+    "JOIN hours n ON n.city_id = near.b AND n.h = o.h GROUP BY ALL) GROUP BY ALL")
 _EXTREMES = ("SELECT c.name, CAST(w.time AS DATE) AS day, count(*) AS n, max(t) AS high, min(t) AS low FROM "
              "(SELECT *, CASE WHEN NOT isnan(temperature) THEN temperature END AS t FROM weather) w "
              "JOIN cities c ON c.city_id = w.city_id {condition} GROUP BY ALL")
