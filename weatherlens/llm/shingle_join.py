@@ -409,7 +409,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     alone = classes.select(F.col("least").alias("id"), F.col("least").alias("group"), "n", "low", "high")
     texts = rows.where("id is not null")
     shingles = classes.agg(F.sum("n")).first()[0] or 0
-    blocks = postings.buckets_for(shingles)
+    blocks = postings.buckets_for(2 * shingles)
 
     first = with_set.select("id", "n", "low", "high", "first").join(alone, ["id", "n", "low", "high"])
     links = stored(similar_pairs(texts, _first_pairs(first), alone.select("id", "group"), blocks), "links")
@@ -417,7 +417,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = stored(groups.withColumn("group", F.coalesce("component", "group")).drop("component"), "groups")
     weighted = groups.join(groups.groupBy("group").agg(F.count("*").alias("weight")), "group")
     chosen = with_set.drop("first").join(weighted, ["id", "n", "low", "high"])
-    partners = _prefix_filters(chosen, postings.buckets_for(shingles // 4))
+    partners = _prefix_filters(chosen, postings.buckets_for(shingles // 2))
     more = stored(similar_pairs(texts, partners, groups.select("id", "group"), blocks), "links")
     groups = components(links.unionByName(more))
 
