@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from weatherlens.llm import near_vectors, top_products
@@ -31,6 +32,33 @@ def test_near_duplicate_vectors(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in (1000, 1050, 1100, 1150, 1001))
 
 
+def test_vectors_that_share_an_id_count_one_by_one(spark):
+    a, b = [1.0, 0.0, 0.0, 0.0], [0.0, 1.0, 0.0, 0.0]
+    near_a, near_b = [1.0, 0.01, 0.0, 0.0], [0.01, 1.0, 0.0, 0.0]
+    rows = [(5, a, 0), (5, b, 0), (7, near_a, 0), (3, near_b, 0), (9, near_b, 0), (9, a, 1)]
+    got = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in got) == [
+        (3, 2, 3, True), (5, 1, 5, True), (5, 2, 3, False), (7, 1, 5, False), (9, 0, 9, True), (9, 2, 3, False)]
+
+
+def test_empty_tables_of_vectors(spark):
+    none = spark.createDataFrame([], SCHEMA)
+    assert near_vectors.near_duplicate_vectors(none).isEmpty()
+    assert top_products.top_products(none, F.lit(True)).isEmpty()
+
+
+@pytest.mark.parametrize("size", [2, 24])
+def test_lists_are_read_until_the_best_are_certain(size):
+    """Ties, many queries and few or many coordinates against all scores."""
+    rng = np.random.default_rng(size)
+    values, queries = rng.integers(-9, 9, (3000, size)), rng.integers(-9, 9, (40, size))
+    ids = rng.permutation(3000)
+    for query, found, scores in top_products.Lists(ids, values).best(np.arange(40), queries, 5):
+        every = values @ queries[query[0]]
+        best = [k for k in np.lexsort((ids, -every)) if ids[k] != query[0]][:5]
+        assert found.tolist() == ids[best].tolist() and scores.tolist() == every[best].tolist()
+
+
 def test_highest_products(spark):
     vectors, _, df = table(spark)
     values, expected = np.floor(256 * vectors.astype(float)).astype(int), []

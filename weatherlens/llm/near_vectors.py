@@ -15,8 +15,9 @@ Links are exact (cosine in double precision, never below the threshold);
 that both ends share a filter is very likely, not certain.
 
 Defined cases: null vectors, zero vectors and vectors with null or
-non-finite components link with nothing, nor does a null label; vectors of
-different lengths never link.
+non-finite components link with nothing, nor does a null label or id;
+vectors of different lengths never link. Vectors that share an id are told
+apart and count one by one. An empty table has an empty result.
 """
 
 from __future__ import annotations
@@ -205,7 +206,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     sound = F.expr("label is not null and id is not null and exists(vector, x -> x != 0) "
                    "and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
     classes = stored(rows.where(sound).groupBy("label", "vector")
-                     .agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
+                     .agg(F.min("id").alias("least"), F.count("*").alias("copies"))
+                     .withColumn("id", F.monotonically_increasing_id()), "vectors")  # ids may repeat, these numbers don't
     most = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     directions = min(1000, max(2, int(np.ceil((most * FILTERS / CAP) ** (1 / BLOCKS)))))  # filters fit 30 bits
     schema = T.StructType([*classes.schema.fields, T.StructField("filters", T.ArrayType(T.LongType()))])
@@ -214,11 +216,13 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     found = stored(assigned.join(_cells(assigned), "id").select("id", "copies", "vector", "filters", "cells")
                    .mapInArrow(_member_blocks(buckets), _BLOCK)
                    .groupBy("bucket").applyInArrow(_links(threshold), "id long, links long, root long"), "links")
-    groups = components(found.select("id", "root")).withColumnRenamed("node", "least")
-    weights = found.groupBy(F.col("id").alias("least")).agg(F.sum("links").alias("links"))
-    known = (classes.withColumnRenamed("id", "least").join(weights, "least", "left").join(groups, "least", "left"))
-    out = rows.join(known, (rows["label"] == known["label"]) & (rows["vector"] == known["vector"]), "left")
-    component = F.coalesce("component", "least", "id")
+    groups = components(found.select("id", "root")).withColumnRenamed("node", "id")
+    weights = found.groupBy("id").agg(F.sum("links").alias("links"))
+    grouped = (classes.join(weights, "id", "left").join(groups, "id", "left")
+               .withColumn("root", F.coalesce("component", "id")).drop("component", "id"))
+    known = grouped.join(grouped.groupBy("root").agg(F.min("least").alias("component")), "root")
+    out = rows.join(known, (rows["label"] == known["label"]) & (rows["vector"] == known["vector"]) & rows["id"].isNotNull(), "left")
+    component = F.coalesce("component", "id")
     return out.select(F.col("id").alias("vec_id"),
                       F.coalesce(F.col("links") + F.col("copies") - 1, F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),
                       component.alias("component_id"), (F.col("id") == component).alias("kept"))
