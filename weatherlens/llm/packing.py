@@ -1,16 +1,21 @@
 """Best-fit packing of tokenised documents into sequences of fixed length.
 
 Only documents longer than a sequence are cut; their last pieces are full.
-Packing runs in bulk: pieces and gaps are kept as runs of equal size, in
-size order. For each piece size, from the largest down, a sweep through the
-gaps finds the smallest one that is large enough and fills as many of its
-sequences as there are pieces; new sequences open when no gap is left. There
-are at most as many runs as a sequence has tokens, at any corpus size.
-Which piece takes which place follows from its rank among the pieces of its
-size, which Spark computes from counts of each partition.
+The others are packed in bulk-synchronous rounds. A round sorts all waiting
+pieces and all gaps by size in one distributed order and matches each gap
+with the largest piece below it that no smaller gap takes, as brackets are
+matched: a running count over the order gives each piece and each gap a
+level, and on its level a piece is followed by its gap. Filled gaps shrink
+and the next round begins. New sequences are gaps of full length. A level
+has at most two rows for each size, so no group grows with the corpus.
+
+Short pieces of equal length travel as runs, which are halved when they no
+longer fit; rounds are therefore few. Runs name pieces by their rank among
+those of their length, which Spark computes from counts of each partition.
 
 Defined cases: a null text counts as empty; an empty document has the end
-token only.
+token only; rows that share an id are documents of their own; an empty table
+has no sequences. Very long texts are encoded whole, one at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +34,10 @@ from weatherlens.llm.byte_bpe import vocabulary
 from weatherlens.llm.storage import stored
 
 LENGTH, END = 1024, 2
+#: Pieces of equal length begin in runs of at most one of so many parts of a sequence.
+RUNS = 8
+_RUN = "is_gap boolean, space long, size long, number long, pieces long"
+_PLACED = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
 
@@ -54,62 +64,82 @@ def _tokenise(path: str, length: int, end: int):
     return run
 
 
-def best_fit(counts: dict[int, int], length: int) -> list[tuple[int, int, int, int, int]]:
-    """Placements (size, first rank, first sequence, pieces a sequence, offset) of all pieces.
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count pieces up and gaps down along the order of one partition."""
+    at = 0
+    for batch in batches:
+        gap = batch.column("is_gap").to_numpy(zero_copy_only=False)
+        level = at + np.cumsum(np.where(gap, -1, 1))
+        at = int(level[-1]) if len(level) else at
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(level + gap, pa.int64())], [*batch.schema.names, "level"])
 
-    ``counts`` has the number of pieces of each size. A placement holds for
-    the ranks up to the next placement of the same size.
-    """
-    gaps: dict[int, list[tuple[int, int]]] = {}  # gap: runs of (first sequence, number of sequences)
-    placements, opened = [], 0
-    for size in sorted(counts, reverse=True):
-        rank, left = 0, counts[size]
-        changed = []
-        for gap in sorted(g for g in gaps if g >= size):
-            fits = gap // size
-            while left and gaps[gap]:
-                first, n = gaps[gap].pop()
-                used = min(n, -(-left // fits))
-                placements.append((size, rank, first, fits, length - gap))
-                if used < n:
-                    gaps[gap].append((first + used, n - used))
-                full = min(left, used * fits) // fits
-                changed += [(gap - fits * size, first, full)] * (full > 0)
-                if full < used:
-                    changed.append((gap - (left - full * fits) * size, first + full, 1))
-                rank, left = rank + min(left, used * fits), left - min(left, used * fits)
-            if not left:
-                break
-        if left:
-            fits = length // size
-            placements.append((size, rank, opened, fits, 0))
-            full, rest = divmod(left, fits)
-            changed += [(length - fits * size, opened, full)] * (full > 0)
-            changed += [(length - rest * size, opened + full, 1)] * (rest > 0)
-            opened += full + (rest > 0)
-        for gap, first, n in changed:
-            gaps.setdefault(gap, []).append((first, n))
-        gaps = {g: runs for g, runs in gaps.items() if g and runs}
-    return placements
-
-
-def _place(placements: list[tuple[int, int, int, int, int]]):
-    table = np.array(sorted(placements), np.int64).reshape(-1, 5)
-    by_size = {int(s): table[table[:, 0] == s] for s in np.unique(table[:, 0])}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
-            sequence, offset = np.empty_like(size), np.empty_like(size)
-            for s in np.unique(size):
-                own, rows = by_size[int(s)], np.flatnonzero(size == s)
-                k = np.searchsorted(own[:, 1], rank[rows], side="right") - 1
-                row, place = np.divmod(rank[rows] - own[k, 1], own[k, 3])
-                sequence[rows], offset[rows] = own[k, 2] + row, own[k, 4] + place * s
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence), pa.array(offset)],
-                                             [*batch.schema.names[:5], "sequence_id", "offset"])
+def match(runs: DataFrame) -> DataFrame:
+    """Find for each gap the largest run of pieces that fits and that no smaller gap takes.
 
-    return run
+    ``runs`` has ``is_gap``, ``space`` (tokens of the run, or left in the
+    gap), ``size`` and ``pieces`` (of a run), and ``number`` (the run's first
+    rank, or the gap's sequence). Adds ``gap`` and ``sequence`` to runs that
+    found one, and leaves out the gaps that were taken.
+    """
+    spark, order = runs.sparkSession, ["space", "is_gap", "size", "number"]
+    ordered = stored(runs.repartitionByRange(*order).sortWithinPartitions(*order)
+                     .mapInArrow(_levels, f"{_RUN}, level long")
+                     .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")), "order")
+    change = ordered.groupBy("part").agg(F.sum(F.when(F.col("is_gap"), -1).otherwise(1)).alias("change")).collect()
+    ends = np.cumsum([0, *(r["change"] for r in sorted(change))]).tolist()  # one number a partition
+    before = spark.createDataFrame([(r["part"], n) for r, n in zip(sorted(change), ends)], "part int, before long")
+    level = Window.partitionBy("level").orderBy("place")
+    follower = F.lead(F.struct("is_gap", "space", "number")).over(level)
+    beside = (ordered.join(F.broadcast(before), "part").withColumn("level", F.col("level") + F.col("before"))
+              .select(*runs.columns, follower.alias("next"), F.lag("is_gap").over(level).alias("after_gap")))
+    found = ~F.col("is_gap") & F.col("next.is_gap")
+    return stored(beside.where(~F.col("is_gap") | F.coalesce("after_gap", F.lit(True)))
+                  .select(*runs.columns, F.when(found, F.col("next.space")).alias("gap"),
+                          F.when(found, F.col("next.number")).alias("sequence")), "matched")
+
+
+def _halves(runs: DataFrame) -> DataFrame:
+    half = F.floor(F.col("pieces") / 2)
+    parts = F.array(F.struct(F.col("number"), half.alias("pieces")),
+                    F.struct((F.col("number") + half).alias("number"), (F.col("pieces") - half).alias("pieces")))
+    return (runs.select("is_gap", "size", F.explode(parts).alias("part")).where("part.pieces > 0")
+            .selectExpr("is_gap", "part.pieces * size as space", "size", "part.number as number", "part.pieces as pieces"))
+
+
+def best_fit(counts: DataFrame, length: int) -> DataFrame:
+    """``length``, ``rank``, ``sequence_id`` and ``offset`` of all pieces shorter than ``length``.
+
+    ``counts`` has the number ``n`` of pieces of each ``length``. Sequences are numbered from 0.
+    """
+    spark = counts.sparkSession
+    run = F.greatest(F.lit(1), F.floor(F.lit(length // RUNS) / F.col("length")))
+    waiting = (counts.where(F.col("length") < length)
+               .select("length", "n", run.alias("most"), F.explode(F.expr(f"sequence(0L, n - 1, greatest(1L, {length // RUNS} div length))")).alias("number"))
+               .withColumn("pieces", F.least("most", F.col("n") - F.col("number")))
+               .selectExpr("false as is_gap", "pieces * length as space", "length as size", "number", "pieces"))
+    state = F.count("*").alias("runs"), F.sum("space").alias("tokens"), F.max("pieces").alias("longest"), F.count_if(F.col("space") > length // 2).alias("alone")
+    left, opened, placed = waiting.agg(*state).first(), 0, []
+    gaps, new = spark.createDataFrame([], _RUN), max(-(-(left["tokens"] or 0) // length), left["alone"])
+    while left["runs"]:
+        fresh = spark.range(opened, opened + new).selectExpr("true as is_gap", f"{length}L as space", "0L as size", "id as number", "0L as pieces")
+        opened += new
+        matched = match(waiting.unionByName(gaps).unionByName(fresh))
+        full = matched.where("sequence is not null")
+        placed.append(full.select("size", "number", "pieces", "sequence", (length - F.col("gap")).alias("offset")))
+        gaps = (matched.where("is_gap").select(*gaps.columns)
+                .unionByName(full.where("gap > space").selectExpr("true as is_gap", "gap - space as space", "0L as size", "sequence as number", "0L as pieces")))
+        waiting = matched.where("not is_gap and sequence is null").select(*gaps.columns)
+        before, left, new = left, waiting.agg(*state).first(), 0
+        if before["runs"] - left["runs"] < before["runs"] / 8:  # few gaps are large enough
+            if (left["longest"] or 0) > 1:
+                waiting = _halves(waiting)
+                left = waiting.agg(*state).first()
+            elif left["runs"]:
+                new = -(-left["tokens"] // length)
+    runs = reduce(DataFrame.unionByName, placed) if placed else spark.createDataFrame([], "size long, number long, pieces long, sequence long, offset long")
+    return (runs.select("*", F.explode(F.expr("sequence(0L, pieces - 1)")).alias("k"))
+            .selectExpr("size as length", "number + k as rank", "sequence as sequence_id", "offset + k * size as offset"))
 
 
 def pack(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id", text_column: str = "text",
@@ -119,9 +149,11 @@ def pack(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id", text_
                        F.spark_partition_id().alias("part"))
     pieces = stored(rows.mapInArrow(_tokenise(vocabulary_path, length, end), _PIECE), "pieces")
     counts = stored(pieces.groupBy("part", "length").agg(F.count("*").alias("n")), "piece-counts")
-    totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
-    ranked = (pieces.join(counts.select("part", "length", before.alias("before")), ["part", "length"])
+    ranked = (pieces.join(counts.select("part", "length", before.alias("before")).hint("merge"), ["part", "length"])
               .select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("nth")).alias("rank")))
-    return ranked.mapInArrow(_place(best_fit(totals, length)), "doc_id long, piece int, start long, length long, "
-                                                               "ids_crc32 long, sequence_id long, offset long")
+    places = best_fit(counts.groupBy("length").agg(F.sum("n").alias("n")), length)
+    short = ranked.where(F.col("length") < length).join(places, ["length", "rank"])
+    full = ranked.where(F.col("length") == length)  # each is a sequence of its own, numbered below 0
+    return (short.select(*_PLACED).unionByName(
+        full.withColumn("sequence_id", -1 - F.col("rank")).withColumn("offset", F.lit(0).cast("long")).select(*_PLACED)))
