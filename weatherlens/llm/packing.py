@@ -118,25 +118,27 @@ def best_fit(counts: DataFrame, length: int) -> DataFrame:
                .select("length", "n", run.alias("most"), F.explode(F.expr(f"sequence(0L, n - 1, greatest(1L, {length // RUNS} div length))")).alias("number"))
                .withColumn("pieces", F.least("most", F.col("n") - F.col("number")))
                .selectExpr("false as is_gap", "pieces * length as space", "length as size", "number", "pieces"))
-    state = F.count("*").alias("runs"), F.sum("space").alias("tokens"), F.max("pieces").alias("longest"), F.count_if(F.col("space") > length // 2).alias("alone")
-    left, opened, placed = waiting.agg(*state).first(), 0, []
-    gaps, new = spark.createDataFrame([], _RUN), max(-(-(left["tokens"] or 0) // length), left["alone"])
-    while left["runs"]:
+    tokens, alone = waiting.agg(F.sum("space"), F.count_if(F.col("space") > length // 2)).first()
+    gaps, new, opened, placed = spark.createDataFrame([], _RUN), max(-(-(tokens or 0) // length), alone), 0, []
+    waits, full = F.expr("not is_gap and sequence is null"), F.col("sequence").isNotNull()
+    while tokens:
         fresh = spark.range(opened, opened + new).selectExpr("true as is_gap", f"{length}L as space", "0L as size", "id as number", "0L as pieces")
         opened += new
         matched = match(waiting.unionByName(gaps).unionByName(fresh))
-        full = matched.where("sequence is not null")
-        placed.append(full.select("size", "number", "pieces", "sequence", (length - F.col("gap")).alias("offset")))
+        placed.append(matched.where(full).select("size", "number", "pieces", "sequence", (length - F.col("gap")).alias("offset")))
         gaps = (matched.where("is_gap").select(*gaps.columns)
-                .unionByName(full.where("gap > space").selectExpr("true as is_gap", "gap - space as space", "0L as size", "sequence as number", "0L as pieces")))
-        waiting = matched.where("not is_gap and sequence is null").select(*gaps.columns)
-        before, left, new = left, waiting.agg(*state).first(), 0
-        if before["runs"] - left["runs"] < before["runs"] / 8:  # few gaps are large enough
-            if (left["longest"] or 0) > 1:
-                waiting = _halves(waiting)
-                left = waiting.agg(*state).first()
-            elif left["runs"]:
-                new = -(-left["tokens"] // length)
+                .unionByName(matched.where(full & F.expr("gap > space")).selectExpr(
+                    "true as is_gap", "gap - space as space", "0L as size", "sequence as number", "0L as pieces")))
+        waiting = matched.where(waits).select(*gaps.columns)
+        now = matched.agg(F.sum(F.when(waits, F.col("space"))).alias("tokens"), F.min(F.when(waits, F.col("size"))).alias("least"),
+                          F.max(F.when(waits, F.col("pieces"))).alias("longest"), F.count_if(waits).alias("runs"), F.count_if(full).alias("placed"),
+                          F.max(F.expr("if(is_gap, space, gap - space)")).alias("room")).first()
+        tokens, new = now["tokens"], 0
+        few = now["placed"] < now["runs"] / 8
+        if tokens and few and now["longest"] > 1 and now["least"] <= now["room"]:
+            waiting = _halves(waiting)
+        elif tokens and (few or now["least"] > now["room"]):  # no piece, or hardly one, fits into a gap
+            new = -(-tokens // length)
     runs = reduce(DataFrame.unionByName, placed) if placed else spark.createDataFrame([], "size long, number long, pieces long, sequence long, offset long")
     return (runs.select("*", F.explode(F.expr("sequence(0L, pieces - 1)")).alias("k"))
             .selectExpr("size as length", "number + k as rank", "sequence as sequence_id", "offset + k * size as offset"))
