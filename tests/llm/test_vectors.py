@@ -69,3 +69,18 @@ def test_highest_products(spark):
         best = [k for k in np.lexsort((ids, -scores)) if k != q][:5]
         expected += [(int(ids[q]), n + 1, int(ids[k]), int(scores[k])) for n, k in enumerate(best)]
     assert sorted(map(tuple, top_products.top_products(df, F.col("vec_id") % 50 == 0).collect())) == sorted(expected)
+
+
+def test_blocks_of_vectors_meet_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "CANDIDATES", 50)
+    rows = spark.range(1000).selectExpr("id", "array(id, -id) AS values", "id % 50 = 0 AS asks")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        pairs = top_products._grid(rows).select(F.spark_partition_id().alias("task"), F.size("candidates").alias("n")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r.n for r in pairs) == 1000 and len({r.task for r in pairs}) > 3
