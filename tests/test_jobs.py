@@ -196,6 +196,19 @@ def test_long_descriptions_are_not_broadcast(spark, workdir, monkeypatch):
     assert_same_rows(rows_of_df(backfill.backfill_estimates(*inputs, weeks=1)), expected)
 
 
+def test_a_load_stores_each_long_description_once(spark, workdir):
+    # Made-up descriptions: 2,000 texts of 1,280 characters, each on ten readings.
+    text = F.concat(*[F.sha2(F.concat(F.col("id") % 2000, F.lit(f"-{k}")), 256) for k in range(20)])
+    rows = spark.range(20_000).coalesce(1).select(
+        F.col("id").alias("city_id"), F.lit(_dt.datetime(2024, 1, 20, 8)).cast("timestamp_ntz").alias("time"),
+        F.lit(1.5).alias("temperature"), text.alias("description"))
+    table = os.path.join(workdir, "weather")
+    append_observations(rows, table, "long")
+    stored = sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(table) for f in files)
+    assert stored < 2 * 2000 * 1280
+    assert read_weather(spark, table).agg(F.countDistinct("description"), F.count("*")).first()[:] == (2000, 20_000)
+
+
 def test_each_landed_load_is_ingested_once(spark, workdir):
     landing, table = os.path.join(workdir, "landing"), os.path.join(workdir, "weather")
     quarantine = os.path.join(workdir, "q")

@@ -23,7 +23,7 @@ from weatherlens.session import build_session
 from weatherlens.sources import compacted
 from weatherlens.sources.compacted import Compacted
 from weatherlens.sources.fs import HadoopFs
-from weatherlens.sources.tables import LOADS_FOLDER, read_compacted_dates, read_loads, read_weather
+from weatherlens.sources.tables import LOADS_FOLDER, LONG_TEXTS, read_compacted_dates, read_loads, read_weather
 
 #: A date gets one more file for each full number of rows.
 ROWS_PER_FILE = 1_000_000
@@ -70,7 +70,7 @@ def _write_dates(rows: DataFrame, folder: str) -> None:
     # One row per date: a bounded table. A missing date matches nothing and stays one file.
     dealt = rows.join(F.broadcast(sizes), "obs_date", "left").withColumn("part", part)
     (dealt.repartition("obs_date", "part").drop("part", "more").sortWithinPartitions("obs_date", "city_id", "time")
-     .write.partitionBy("obs_date").parquet(folder))
+     .write.options(**LONG_TEXTS).partitionBy("obs_date").parquet(folder))
 
 
 def files_per_date(spark: SparkSession, table: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from weatherlens.sources.fs import HadoopFs as _Fs
 from weatherlens.sources.tables import (
-    CITY_BATCH_COLUMN, PARTITION_COLUMNS, append_cities, append_observations, read_cities, read_weather,
+    CITY_BATCH_COLUMN, LONG_TEXTS, PARTITION_COLUMNS, append_cities, append_observations, read_cities, read_weather,
 )
 
 COMPLETE_MARKER = "_SNAPSHOT_COMPLETE"
@@ -63,7 +63,7 @@ def live_snapshots(spark: SparkSession, root: str) -> list[str]:
 
 def _copy(df: DataFrame, target: str) -> None:
     """Write a table to a new folder with the partitions it came with."""
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**LONG_TEXTS)
     parts = [c for c in (*PARTITION_COLUMNS, CITY_BATCH_COLUMN) if c in df.columns]
     (writer.partitionBy(*parts) if parts else writer).parquet(target)
 
