@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from weatherlens.sources import sql_dump
 from weatherlens.sources.published import published
 from weatherlens.sources.sql_dump import import_dump
 from weatherlens.sources.tables import read_cities
@@ -59,6 +60,19 @@ def test_rows_of_blocks_and_nothing_else(spark, workdir):
     assert {r["table"]: r["count"] for r in bad} == {"weather": 4, "cities": 1}
 
 
+def test_lines_are_taken_apart_once(spark, workdir, monkeypatch):
+    path, plans = os.path.join(workdir, "a.sql"), []
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(DUMP)
+    for name in ("append_observations", "append_cities", "publish"):
+        def noted(rows, *rest, write=getattr(sql_dump, name)):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return write(rows, *rest)
+        monkeypatch.setattr(sql_dump, name, noted)
+    import_dump(spark, path, os.path.join(workdir, "out"))
+    assert len(plans) == 3 and not any("split(" in p for p in plans)
+
+
 def test_a_backup_cut_short_is_an_error(spark, workdir):
     path = os.path.join(workdir, "a.sql")
     with open(path, "w", encoding="utf-8", newline="") as f:

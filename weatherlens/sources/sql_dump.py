@@ -27,7 +27,7 @@ from weatherlens.operators.joins import bounded_broadcast
 from weatherlens.session import build_session, scratch_dir
 from weatherlens.sources.published import publish
 from weatherlens.sources.tables import (
-    CITIES_SCHEMA, READING_COLUMNS, WEATHER_SCHEMA, append_cities, append_observations, read_weather,
+    CITIES_SCHEMA, LONG_TEXTS, READING_COLUMNS, WEATHER_SCHEMA, append_cities, append_observations, read_weather,
 )
 
 _OPENS = r"^COPY (?:[^ ]+\.)?([^ .]+) \((.*)\) FROM stdin;$"
@@ -52,7 +52,8 @@ def unescaped(field: Column) -> Column:
             part = F.replace(part, F.lit(written), F.lit(character))
         return part
 
-    return F.array_join(F.transform(F.split(field, r"\\\\", -1), plain), "\\")
+    escaped = F.array_join(F.transform(F.split(field, r"\\\\", -1), plain), "\\")
+    return F.when(F.contains(field, F.lit("\\")), escaped).otherwise(field)  # few texts hold any
 
 
 def block_lines(spark: SparkSession, dump: str) -> DataFrame:
@@ -88,21 +89,30 @@ def parsed(lines: DataFrame, schema: T.StructType) -> DataFrame:
     Columns that a block lacks are NULL.
     """
     rows = lines.withColumn("fields", F.split("line", "\t", -1))
-    values, fits = [], [F.size("fields") == F.size("names")]
+    written, values, fits = [], [], F.size("fields") == F.size("names")
     for column in schema:
         at = F.array_position("names", F.lit(column.name)).cast("int") - 1
-        written = F.when(at >= 0, F.get("fields", at))
-        field = F.when(written != "\\N", written)
+        text = F.when(at >= 0, F.get("fields", at))
+        written.append(F.when(text != "\\N", text).alias(f"_{column.name}"))
+        field = F.col(f"_{column.name}")
         if column.dataType == T.StringType():
             value = unescaped(field)
         else:
             value = F.when(field.rlike(_WRITTEN[column.dataType]), field.try_cast(column.dataType))
         values.append(value.alias(column.name))
-        fits.append(field.isNull() | value.isNotNull())
-    whole = fits[0]
-    for part in fits[1:]:
-        whole = whole & part
-    return rows.select(*lines.columns, *values, whole.alias("fits"))
+        fits = fits & (field.isNull() | F.col(column.name).isNotNull())
+    return rows.select("*", *written).select("*", *values).select(*lines.columns, *schema.names, fits.alias("fits"))
+
+
+def _parsed_once(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """``parsed`` lines as stored; only those that don't fit keep their text.
+
+    A filter on ``fits`` would otherwise take each line apart again for every use of a field.
+    """
+    rows = parsed(lines, schema)
+    folder = scratch_dir(lines.sparkSession, "dump-rows")
+    rows.drop("names").withColumn("line", F.when(~F.col("fits"), F.col("line"))).write.options(**LONG_TEXTS).parquet(folder)
+    return lines.sparkSession.read.parquet(folder)
 
 
 def import_dump(spark: SparkSession, dump: str, target: str, loaded_at: _dt.datetime | None = None) -> DataFrame:
@@ -113,8 +123,8 @@ def import_dump(spark: SparkSession, dump: str, target: str, loaded_at: _dt.date
     """
     lines = block_lines(spark, dump)
     kept = T.StructType([f for f in WEATHER_SCHEMA if f.name in READING_COLUMNS])
-    readings = parsed(lines.where("table = 'weather'"), kept)
-    cities = parsed(lines.where("table = 'cities'"), CITIES_SCHEMA)
+    readings = _parsed_once(lines.where("table = 'weather'"), kept)
+    cities = _parsed_once(lines.where("table = 'cities'"), CITIES_SCHEMA)
     append_observations(readings.where("fits").select(READING_COLUMNS), f"{target}/weather", LOAD_ID, loaded_at)
     append_cities(cities.where("fits"), f"{target}/cities", LOAD_ID)
     publish(readings.where("not fits").select("file", "table", "line").unionByName(
