@@ -49,3 +49,10 @@ def test_few_cities_and_coordinates_that_are_none(spark):
     assert found(spark, odd) == {k: set() for k in odd}
     assert found(spark, {1: (0.0, 0.0)}) == {1: set()}
     assert neighbours.nearest_cities(spark.createDataFrame([], CITIES)).isEmpty()
+
+
+def test_many_places_are_compared_in_many_tasks(spark):
+    places = spark.range(5_500).withColumnRenamed("id", "place").coalesce(1)
+    spread = neighbours._spread(places)
+    assert spread.rdd.getNumPartitions() == 6
+    assert spread.count() == 5_500

@@ -25,6 +25,8 @@ NEIGHBOURS = 5
 CROWDED = 64
 #: Halvings of the largest cube's side; the smallest cubes are about as wide as ``SAME_PLACE``.
 HALVINGS = 23
+#: Places that one task compares with those around them; each may meet some hundred others.
+PLACES_IN_TASK = 1000
 
 
 def distance(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
@@ -55,6 +57,11 @@ def _first_halvings(places: DataFrame) -> int:
     return min((r["halvings"] for r in fullest if r["most"] <= CROWDED), default=HALVINGS)
 
 
+def _spread(places: DataFrame) -> DataFrame:
+    """``places`` dealt to as many tasks as their number calls for, however few files hold them."""
+    return places.repartition(1 + places.count() // PLACES_IN_TASK, "place")
+
+
 def nearest_cities(cities: DataFrame, wanted: int = NEIGHBOURS) -> DataFrame:
     """``city_id`` and ``neighbour_id`` of the ``wanted`` nearest others of each city.
 
@@ -72,7 +79,7 @@ def nearest_cities(cities: DataFrame, wanted: int = NEIGHBOURS) -> DataFrame:
     nearest = Window.partitionBy("place").orderBy("metres", "neighbour_id")
     found = None
     for halvings in range(_first_halvings(others), -1, -1):
-        around = asking.select("*", F.explode(steps).alias("a")).select("*", F.explode(steps).alias("b")).select(
+        around = _spread(asking).select("*", F.explode(steps).alias("a")).select("*", F.explode(steps).alias("b")).select(
             "*", F.explode(steps).alias("c"))
         around = around.select("place", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
                                *_cube(_side(halvings), "a", "b", "c"))
